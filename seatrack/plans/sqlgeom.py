@@ -63,7 +63,7 @@ def haversine_m(lon1, lat1, lon2, lat2, radius: float = 6371008.8) -> str:
 
 
 def edges_of(table_sql: str, id_cols: str, line_col: str) -> str:
-    """Rows (ids, ax, ay, bx, by) for every edge of every line; a one-point
+    """Rows (ids, x1, y1, x2, y2) for every edge of every line; a one-point
     line gives one zero-length edge."""
     return f"""(
   WITH p AS (
@@ -73,6 +73,6 @@ def edges_of(table_sql: str, id_cols: str, line_col: str) -> str:
   ), q AS (
     SELECT *, lead(c) OVER (PARTITION BY {id_cols} ORDER BY i) AS d FROM p
   )
-  SELECT {id_cols}, c.lon AS ax, c.lat AS ay, coalesce(d.lon, c.lon) AS bx, coalesce(d.lat, c.lat) AS by
+  SELECT {id_cols}, c.lon AS x1, c.lat AS y1, coalesce(d.lon, c.lon) AS x2, coalesce(d.lat, c.lat) AS y2
   FROM q WHERE d IS NOT NULL OR n = 1
 )"""
