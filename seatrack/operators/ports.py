@@ -26,8 +26,8 @@ def port_cells(ports: DataFrame, radius_m: float, cell_deg: float, name_col: str
                geom_col: str = "geometry") -> DataFrame:
     """Ports listed once per grid cell within ``radius_m`` of them."""
     dlat = math.degrees(radius_m / EARTH_RADIUS_M)
-    lat = F.col(geom_col)["lat"]
-    lon = F.col(geom_col)["lon"]
+    lat = F.col("_pgeom")["lat"]
+    lon = F.col("_pgeom")["lon"]
     reach = F.least(F.abs(lat) + F.lit(dlat), F.lit(89.999))
     dlon = F.least(F.lit(dlat) / F.cos(F.radians(reach)), F.lit(180.0))
     xs = F.sequence(_cell(lon - dlon, cell_deg), _cell(lon + dlon, cell_deg))
