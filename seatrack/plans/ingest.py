@@ -84,6 +84,11 @@ CLEAN_REPORTS_OUTPUT_SQL = f"""
 SELECT {", ".join(CLEAN_OUTPUT)} FROM ({CLEAN_REPORTS_SQL})
 """
 
+STREAM_CLEAN_REPORTS_SQL = f"""
+SELECT source_file, row_index, mmsi, timestamp, latitude, longitude, navigational_status_text, speed_over_ground
+FROM ({CLEAN_REPORTS_SQL})
+"""
+
 PROJECT_POSITIONS_SQL = f"""
 SELECT source_file, row_index, mmsi, timestamp, {{'lon': longitude, 'lat': latitude}} AS geom,
        navigational_status_text, speed_over_ground, course_over_ground, heading, country_ais, destination

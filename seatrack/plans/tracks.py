@@ -11,7 +11,7 @@ from seatrack.plans import sqlgeom
 from seatrack.plans.common import load
 from seatrack.plans.ingest import CLEAN_REPORTS_SQL, store_new_ships
 from seatrack.session import run_folder
-from seatrack.sources.tables import append_new, write_trajectories
+from seatrack.sources.tables import append_new, read_stored, write_trajectories
 
 GATE = (14.0, 57.0, 16.0, 57.0)
 GATE_MONTHS = ["2023_03", "2023_04", "2023_05"]
@@ -203,19 +203,23 @@ def ingest_trajectories(spark: SparkSession, raw: DataFrame, ships: DataFrame |
                         min_points: int = 500) -> DataFrame:
     """The current ingest job over a batch of raw lines.
 
-    Cleans and quarantines lines, stores new vessels, and writes full
+    Cleans and quarantines lines, keeps the cleaned reports (the backfill
+    job rebuilds vessels from them), stores new vessels, and writes full
     segments by month under ``<root>/trajectories``. Segments whose
     (mmsi, start_dt) is already stored are skipped, so a rerun adds nothing.
     """
     clean, rejects = cleaning.clean_reports(raw)
     append_new(rejects, f"{root}/rejects", cleaning.LINE_KEY, cleaning.LINE_KEY)
+    append_new(clean, f"{root}/clean_reports", cleaning.LINE_KEY, cleaning.LINE_KEY, partition_by=["year_month"])
     built_ships = dimensions.build_ships(clean)
     if ships is not None:
         store_new_ships(spark, built_ships, ships, f"{root}/ships")
     else:
         append_new(built_ships, f"{root}/ships", ["mmsi"], ["mmsi"])
-    path = write_trajectories(build_trajectories(clean, min_points), root)
-    return spark.read.parquet(path)
+    built = build_trajectories(clean, min_points)
+    path = write_trajectories(built, root)
+    stored = read_stored(spark, path)
+    return stored if stored is not None else spark.createDataFrame([], built.schema)
 
 
 def run_ingest_reports_to_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
