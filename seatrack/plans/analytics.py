@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from seatrack.functions.geometry import wkt
 from seatrack.operators import intervals, ports, trajectories
 from seatrack.plans.common import load
+from seatrack.plans.tracks import arrivals_sql
 from seatrack.plans.voyages import nearest_port_sql, with_ports
 from seatrack.session import run_folder
 
@@ -195,6 +196,17 @@ def run_export_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+EXPORT_VOYAGES_SQL = f"""
+WITH l AS ({VOYAGE_LINES_SQL})
+SELECT v.voyage_id, v.ship_id, CAST((epoch_us(v.end_dt) - epoch_us(v.start_dt)) // 1000000 AS BIGINT) AS duration_seconds,
+       l.point_count, v.start_dt, v.end_dt,
+       CASE WHEN len(l.line) = 1 THEN 'POINT(' ELSE 'LINESTRING(' END
+         || array_to_string(list_transform(l.line, lambda p: CAST(p.lon AS VARCHAR) || ' ' || CAST(p.lat AS VARCHAR)), ', ')
+         || ')' AS wkt
+FROM voyages v JOIN l ON v.voyage_id = l.voyage_id
+"""
+
+
 def run_nearest_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest port within 10 km of each stored voyage's origin and destination."""
     v = load(spark, data_dir, "voyages").select("voyage_id", "origin", "destination")
@@ -248,3 +260,11 @@ def port_arrivals_by_month(traj: DataFrame, port_table: DataFrame) -> DataFrame:
 def run_port_arrivals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vessel arrivals per port and month from stored segments."""
     return port_arrivals_by_month(load(spark, data_dir, "trajectories"), load(spark, data_dir, "ports"))
+
+
+PORT_ARRIVALS_BY_MONTH_SQL = f"""
+WITH a AS (SELECT * FROM ({arrivals_sql('trajectories', 'navigational_status', '1, 5')}) WHERE arrived),
+n AS {nearest_port_sql("a", "id", "destination", "port")}
+SELECT strftime(a.end_dt, '%Y_%m') AS year_month, n.port, count(*) AS arrivals, count(DISTINCT a.mmsi) AS vessels
+FROM a LEFT JOIN n ON a.id = n.id GROUP BY 1, 2
+"""

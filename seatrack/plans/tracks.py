@@ -99,6 +99,69 @@ WHERE hit AND fast AND strftime(start_dt, '%Y_%m') IN ('2023_03', '2023_04', '20
 """
 
 
+def gaps_sql(table: str, key: str = "id") -> str:
+    """Gap flag and JSON detail of each row's ``timestamps`` list."""
+    return f"""
+WITH g AS (
+  SELECT *,
+    list_filter(generate_series(1, len(timestamps) - 1),
+                lambda i: epoch_us(timestamps[i + 1]) - epoch_us(timestamps[i]) > {27 * 86400 * 1000000}) AS long_gaps,
+    list_filter(generate_series(1, len(timestamps) - 1),
+                lambda i: epoch_us(timestamps[i + 1]) - epoch_us(timestamps[i]) > {86400 * 1000000}) AS day_gaps
+  FROM {table}
+)
+SELECT * EXCLUDE (long_gaps, day_gaps), len(day_gaps) > 0 AS missing_data,
+  CASE WHEN len(day_gaps) = 0 THEN '{{}}'
+       ELSE CAST(json_object('indices', list_concat(long_gaps, day_gaps), 'gap_duration',
+            CASE WHEN len(long_gaps) > 0 THEN 'more than 27 day' ELSE 'more than a day' END) AS VARCHAR) END
+    AS missing_data_info
+FROM g
+"""
+
+
+def arrivals_sql(table: str, status_col: str, stationary: str) -> str:
+    """Arrival flag of each row from its status and speed lists."""
+    def mode(lst):
+        return (f"(SELECT x FROM (SELECT unnest({lst}) AS x) WHERE x IS NOT NULL "
+                f"GROUP BY x ORDER BY count(*) DESC, x LIMIT 1)")
+    return f"""
+WITH b AS (
+  SELECT *, list_slice({status_col}, greatest(count // 2 - 10, 0) + 1, least(count // 2 + 10, count)) AS _ms,
+         list_slice(speed_over_ground, greatest(count // 2 - 10, 0) + 1, least(count // 2 + 10, count)) AS _mv,
+         list_slice({status_col}, greatest(count - 20, 0) + 1, count) AS _ts,
+         list_slice(speed_over_ground, greatest(count - 20, 0) + 1, count) AS _tv
+  FROM {table}
+)
+SELECT * EXCLUDE (_ms, _mv, _ts, _tv),
+  coalesce(speed_over_ground IS NOT NULL
+    AND NOT coalesce({mode("_ms")} IN ({stationary}), false) AND list_avg(_mv) > 1.5
+    AND coalesce({mode("_ts")} IN ({stationary}), false) AND list_avg(_tv) < 0.3, false) AS arrived
+FROM b
+"""
+
+
+def routes_sql(table: str) -> str:
+    """Route number and key of each row from the arrivals before it."""
+    return f"""
+WITH r AS (
+  SELECT *, coalesce(sum(CASE WHEN arrived THEN 1 ELSE 0 END) OVER (PARTITION BY mmsi ORDER BY start_dt, id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS route_no FROM {table}
+)
+SELECT *, mmsi || '_' || strftime(min(start_dt) OVER (PARTITION BY mmsi, route_no), '%Y-%m-%d %H:%M:%S') AS route_key
+FROM r
+"""
+
+
+FLAG_GAPS_SQL = f"SELECT id, missing_data, missing_data_info FROM ({gaps_sql('trajectories')})"
+
+DETECT_ARRIVALS_SQL = f"SELECT id, arrived FROM ({arrivals_sql('trajectories', 'navigational_status', '1, 5')})"
+
+ASSIGN_ROUTES_SQL = f"""
+WITH a AS ({arrivals_sql('trajectories', 'navigational_status', '1, 5')})
+SELECT id, mmsi, CAST(route_no AS BIGINT) AS route_no, route_key FROM ({routes_sql('a')})
+"""
+
+
 def run_flag_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap flag and JSON gap detail of each stored segment."""
     traj = load(spark, data_dir, "trajectories")
@@ -222,6 +285,32 @@ def ingest_trajectories(spark: SparkSession, raw: DataFrame, ships: DataFrame |
     return stored if stored is not None else spark.createDataFrame([], built.schema)
 
 
+INGEST_REPORTS_TO_TRAJECTORIES_SQL = f"""
+WITH s AS ({segments_sql(501, "k // 501 < total // 501")}),
+t AS (
+  SELECT mmsi, segment_no AS id, min(timestamp) AS start_dt, max(timestamp) AS end_dt,
+         arg_min({{'lon': longitude, 'lat': latitude}}, k) AS origin,
+         arg_max({{'lon': longitude, 'lat': latitude}}, k) AS destination,
+         CAST(count(*) AS INTEGER) AS count,
+         list({{'lon': longitude, 'lat': latitude}} ORDER BY k) AS coordinates,
+         list(timestamp ORDER BY k) AS timestamps,
+         list(speed_over_ground ORDER BY k) AS speed_over_ground,
+         list(course_over_ground ORDER BY k) AS course_over_ground,
+         list(heading ORDER BY k) AS heading,
+         list(navigational_status_text ORDER BY k) AS navigational_status_text,
+         strftime(min(timestamp), '%Y_%m') AS year_month
+  FROM s GROUP BY mmsi, segment_no
+),
+g AS ({gaps_sql('t')}),
+a AS ({arrivals_sql('g', 'navigational_status_text', "'Anchor', 'Moored'")}),
+r AS ({routes_sql('a')})
+SELECT mmsi, start_dt, end_dt, origin, destination, count, coordinates, timestamps, speed_over_ground,
+       course_over_ground, heading, navigational_status_text, missing_data, missing_data_info, arrived,
+       route_key AS route_id, year_month
+FROM r
+"""
+
+
 def run_ingest_reports_to_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw reports to stored monthly trajectory segments."""
     out = ingest_trajectories(spark, load(spark, data_dir, "ais_reports"), load(spark, data_dir, "ships"),
