@@ -1,0 +1,21 @@
+"""Size-checked broadcasts for lookup tables.
+
+A lookup side is broadcast only after a bounded count shows it is small;
+past the limit the join is left as a shuffle join. The count reads at most
+``max_rows + 1`` rows, so checking a large table costs little.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a broadcast lookup side may hold; a 100k-row side of a few narrow
+# columns stays well under executor memory on every node.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -5,7 +5,8 @@ search radius in latitude; each port is listed in every cell its radius can
 reach (wider in longitude towards the poles). A point then looks only at the
 ports of its own cell, an equi-join, and the exact great-circle distance
 settles the rest. The port table is a fixed map layer, so the exploded side
-stays small and Spark broadcasts it when its size allows.
+is broadcast once a bounded count shows it is small; a larger layer is
+joined by a shuffle on the cell instead.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatrack.functions.geometry import EARTH_RADIUS_M, haversine_m
+from seatrack.operators.lookup import broadcast_if_small
 
 
 def _cell(v: Column, size: float) -> Column:
@@ -44,7 +46,7 @@ def nearest_port(df: DataFrame, point_col: str, key_cols: list[str], ports: Data
     get nulls. ``key_cols`` must identify the rows of ``df``.
     """
     cell_deg = max(math.degrees(radius_m / EARTH_RADIUS_M), 1e-6)
-    pc = port_cells(ports, radius_m, cell_deg)
+    pc = broadcast_if_small(port_cells(ports, radius_m, cell_deg))
     pts = (df.select(*key_cols, F.col(point_col).alias("_pt"))
            .where(F.col("_pt").isNotNull())
            .withColumns({"_cx": _cell(F.col("_pt")["lon"], cell_deg), "_cy": _cell(F.col("_pt")["lat"], cell_deg)}))
