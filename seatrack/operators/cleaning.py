@@ -78,6 +78,15 @@ def nan_to_null(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
+def time_reports(raw: DataFrame, zone: str = times.DEFAULT_ZONE) -> DataFrame:
+    """Complete delivered lines, one per (file, line number), with typed
+    identities and the UTC ``timestamp`` (null when the station time does not
+    parse). Repeated deliveries of a line count once; the dedupe is an
+    aggregate, so copies are dropped map-side before the shuffle."""
+    complete = drop_incomplete(raw).dropDuplicates(LINE_KEY)
+    return localize_timestamps(parse_timestamps(cast_columns(complete)), zone=zone)
+
+
 def clean_reports(raw: DataFrame, zone: str = times.DEFAULT_ZONE) -> tuple[DataFrame, DataFrame]:
     """Typed, UTC-timed reports from delivered lines, and the rejected lines.
 
@@ -85,8 +94,16 @@ def clean_reports(raw: DataFrame, zone: str = times.DEFAULT_ZONE) -> tuple[DataF
     incomplete lines are dropped; lines whose station time does not parse go
     to the rejects frame with their file and line number.
     """
-    complete = drop_incomplete(raw).dropDuplicates(LINE_KEY)
-    timed = localize_timestamps(parse_timestamps(cast_columns(complete)), zone=zone)
+    return split_timed(time_reports(raw, zone))
+
+
+def split_timed(timed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cleaned reports and the rejected lines of :func:`time_reports` output.
+
+    A job that needs both should materialise ``timed`` once (for example
+    with ``seatrack.session.cut_lineage``) so the raw lines are read and
+    deduplicated a single time.
+    """
     rejects = (timed.where(F.col("timestamp").isNull())
                .select("source_file", "row_index", "base_station_time_stamp",
                        F.lit("unparsable station time").alias("reason")))

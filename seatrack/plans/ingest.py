@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from seatrack.functions.text import file_month
 from seatrack.operators import cleaning, dimensions
 from seatrack.plans.common import load
-from seatrack.session import run_folder
+from seatrack.session import cut_lineage, run_folder
 from seatrack.sources.tables import append_new, first_per_key, read_stored
 
 CLEAN_OUTPUT = [
@@ -179,7 +179,7 @@ def clean_and_store(spark: SparkSession, raw: DataFrame, root: str) -> tuple[Dat
 
     Returns the stored cleaned table read back, and both paths.
     """
-    clean, rejects = cleaning.clean_reports(raw)
+    clean, rejects = cleaning.split_timed(cut_lineage(cleaning.time_reports(raw)))
     clean_path, rejects_path = f"{root}/clean_reports", f"{root}/rejects"
     append_new(clean, clean_path, cleaning.LINE_KEY, cleaning.LINE_KEY, partition_by=["year_month"])
     append_new(rejects, rejects_path, cleaning.LINE_KEY, cleaning.LINE_KEY)

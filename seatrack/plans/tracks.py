@@ -10,7 +10,7 @@ from seatrack.operators import cleaning, dimensions, search, trajectories
 from seatrack.plans import sqlgeom
 from seatrack.plans.common import load
 from seatrack.plans.ingest import CLEAN_REPORTS_SQL, store_new_ships
-from seatrack.session import run_folder
+from seatrack.session import cut_lineage, run_folder
 from seatrack.sources.tables import append_new, read_stored, write_trajectories
 
 GATE = (14.0, 57.0, 16.0, 57.0)
@@ -271,7 +271,10 @@ def ingest_trajectories(spark: SparkSession, raw: DataFrame, ships: DataFrame |
     segments by month under ``<root>/trajectories``. Segments whose
     (mmsi, start_dt) is already stored are skipped, so a rerun adds nothing.
     """
-    clean, rejects = cleaning.clean_reports(raw)
+    # Cleaned once and materialised in the shared folder: rejects, stored
+    # reports, vessels and segments all read it, and a lost executor does
+    # not send the job back to the raw lines.
+    clean, rejects = cleaning.split_timed(cut_lineage(cleaning.time_reports(raw)))
     append_new(rejects, f"{root}/rejects", cleaning.LINE_KEY, cleaning.LINE_KEY)
     append_new(clean, f"{root}/clean_reports", cleaning.LINE_KEY, cleaning.LINE_KEY, partition_by=["year_month"])
     built_ships = dimensions.build_ships(clean)
