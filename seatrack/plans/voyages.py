@@ -130,7 +130,21 @@ def voyage_segments(points: DataFrame, min_hours: float = 2.0, min_points: int =
 def store_voyages(voyages_df: DataFrame, path: str, model_id: int) -> None:
     """Replace one rule's rows in the voyage table stored at ``path``
     (partitioned by rule); other rules' rows stay as they are."""
-    rows = voyages_df.withColumn("voyage_model_id", F.lit(model_id).cast("int"))
+    store_voyage_rules({model_id: voyages_df}, path)
+
+
+def store_voyage_rules(by_rule: dict[int, DataFrame], path: str) -> None:
+    """Replace the rows of each given rule in the voyage table at ``path`` in
+    one write job; rules not given keep their stored rows.
+
+    The rules are unioned into one plan, so scans and exchanges they share
+    are computed once, and dynamic partition overwrite swaps only the
+    partitions of the rules written.
+    """
+    rows = None
+    for model_id, df in by_rule.items():
+        part = df.withColumn("voyage_model_id", F.lit(model_id).cast("int"))
+        rows = part if rows is None else rows.unionByName(part)
     rows = rows.withColumn("voyage_id", F.xxhash64("voyage_model_id", "ship_id", "start_dt"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("voyage_model_id").parquet(path))
@@ -210,8 +224,7 @@ def run_models(spark: SparkSession, points: DataFrame, root: str, models: list[i
                   "destination": F.lit(None).cast("struct<lon:double,lat:double>")}),
              4: lambda: voyages.voyages_missing_data(points)}
     path = f"{root}/voyages"
-    for m in models:
-        store_voyages(rules[m]().select(*voyages.VOYAGE_COLUMNS), path, m)
+    store_voyage_rules({m: rules[m]().select(*voyages.VOYAGE_COLUMNS) for m in models}, path)
     spark.createDataFrame(MODELS, "voyage_model_id int, description string").write.mode("overwrite").parquet(
         f"{root}/voyage_models")
     return spark.read.parquet(path)
