@@ -2,13 +2,14 @@
 points, spatial joins agree with brute force, appends are idempotent."""
 
 import datetime as dt
+import math
 import random
 
 import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from seatrack.operators import sequencing, simplify, trajectories
+from seatrack.operators import lookup, sequencing, simplify, spatial, trajectories
 from seatrack.sources import tables
 
 
@@ -109,3 +110,108 @@ def test_append_new_is_idempotent(spark, tmp_path):
     assert tables.append_new(batch, path, ["mmsi", "start_dt"], ["id"], ["year_month"]) == 0
     got = sorted((r["id"], r["mmsi"]) for r in spark.read.parquet(path).collect())
     assert got == [(1, "a"), (2, "b"), (4, "c")]
+
+
+def _seg_dist(p, q, a, b):
+    """Planar distance between segments pq and ab, by plain Python."""
+    def orient(o, s, t):
+        return (s[0] - o[0]) * (t[1] - o[1]) - (s[1] - o[1]) * (t[0] - o[0])
+
+    def on(o, s, t):
+        return min(o[0], s[0]) <= t[0] <= max(o[0], s[0]) and min(o[1], s[1]) <= t[1] <= max(o[1], s[1])
+
+    def pt_seg(x, s, t):
+        vx, vy = t[0] - s[0], t[1] - s[1]
+        l2 = vx * vx + vy * vy
+        u = 0.0 if l2 == 0 else min(1.0, max(0.0, ((x[0] - s[0]) * vx + (x[1] - s[1]) * vy) / l2))
+        return math.hypot(x[0] - (s[0] + u * vx), x[1] - (s[1] + u * vy))
+    d1, d2, d3, d4 = orient(a, b, p), orient(a, b, q), orient(p, q, a), orient(p, q, b)
+    if ((d1 > 0 > d2) or (d1 < 0 < d2)) and ((d3 > 0 > d4) or (d3 < 0 < d4)):
+        return 0.0
+    if (d1 == 0 and on(a, b, p)) or (d2 == 0 and on(a, b, q)) or (d3 == 0 and on(p, q, a)) \
+            or (d4 == 0 and on(p, q, b)):
+        return 0.0
+    return min(pt_seg(p, a, b), pt_seg(q, a, b), pt_seg(a, p, q), pt_seg(b, p, q))
+
+
+def _line_edges(line):
+    if len(line) == 1:
+        return [(line[0], line[0])]
+    return list(zip(line[:-1], line[1:]))
+
+
+def _odd_lines(seed=11, n=14):
+    """Short tracks near one spot, long gap edges across many cells, a
+    vertical and a horizontal edge, a one-point line, repeated points and two
+    lines that touch exactly on a cell boundary."""
+    rnd = random.Random(seed)
+    lines = []
+    for i in range(n):
+        x, y = 10 + rnd.random() * 0.3, 55 + rnd.random() * 0.3
+        pts = [(x, y)]
+        for _ in range(rnd.randint(1, 6)):
+            x, y = x + rnd.uniform(-0.04, 0.04), y + rnd.uniform(-0.04, 0.04)
+            pts.append((x, y))
+        if i % 5 == 0:
+            pts.append((x + rnd.uniform(-3, 3), y + rnd.uniform(-2, 2)))   # reporting gap
+        if i % 4 == 0:
+            pts.append(pts[-1])                                             # repeated position
+        lines.append(pts)
+    lines.append([(10.1, 54.9), (10.1, 55.6)])          # vertical
+    lines.append([(9.8, 55.15), (10.6, 55.15)])         # horizontal
+    lines.append([(10.2, 55.2)])                        # one point
+    lines.append([(10.0, 55.0), (10.05, 55.05)])        # touches the next at a cell corner
+    lines.append([(10.05, 55.05), (10.1, 55.0)])
+    return lines
+
+
+def _lines_df(spark, lines):
+    rows = [(i, f"v{i % 7}", "2023_01", [{"lon": p[0], "lat": p[1]} for p in line])
+            for i, line in enumerate(lines)]
+    return spark.createDataFrame(rows, "id long, mmsi string, year_month string, "
+                                       "coordinates array<struct<lon:double,lat:double>>")
+
+
+def _brute_pairs(lines, limit, other_vessel):
+    out = {}
+    for i, li in enumerate(lines):
+        for j in range(i + 1, len(lines)):
+            if other_vessel and i % 7 == j % 7:
+                continue
+            d = min(_seg_dist(p, q, a, b) for p, q in _line_edges(li) for a, b in _line_edges(lines[j]))
+            if d <= limit:
+                out[(i, j)] = d
+    return out
+
+
+def test_spatial_joins_match_brute_force(spark):
+    lines = _odd_lines()
+    df = _lines_df(spark, lines)
+    for limit in (0.01, 0.05):
+        got = {(r["left_id"], r["right_id"]): r["distance"]
+               for r in spatial.trajectory_distance(df, limit, cell=0.05).collect()}
+        want = _brute_pairs(lines, limit, other_vessel=True)
+        assert got.keys() == want.keys()
+        assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+    got = {(r["left_id"], r["right_id"]) for r in spatial.trajectory_intersections(df, cell=0.05).collect()}
+    assert got == set(_brute_pairs(lines, 0.0, other_vessel=False))
+
+
+def test_nearest_edge_matches_brute_force(spark):
+    lines = _odd_lines(seed=5)
+    coast = [[(9.0, 54.0), (9.5, 54.2), (9.7, 54.9)], [(12.0, 57.0), (12.5, 57.5)], [(10.15, 55.1)]]
+    targets = spatial.explode_edges(_lines_df(spark, coast).withColumnRenamed("id", "area_id"),
+                                    ["area_id"], "coordinates")
+    got = {r["id"]: (r["distance"], r["area_id"])
+           for r in spatial.nearest_edge_distance(_lines_df(spark, lines), targets, start_radius=0.01).collect()}
+    for i, li in enumerate(lines):
+        best = min((_seg_dist(p, q, a, b), k) for k, c in enumerate(coast)
+                   for p, q in _line_edges(li) for a, b in _line_edges(c))
+        assert abs(got[i][0] - best[0]) < 1e-9 and got[i][1] == best[1]
+
+
+def test_broadcast_only_when_small(spark):
+    small = spark.range(10)
+    big = spark.range(1000)
+    assert "broadcast" in lookup.broadcast_if_small(small, 100)._jdf.queryExecution().analyzed().toString().lower()
+    assert lookup.broadcast_if_small(big, 100) is big
