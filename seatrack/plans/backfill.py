@@ -29,8 +29,8 @@ def backfill_reports(spark: SparkSession, raw: DataFrame, root: str, min_points:
     # The new lines are materialised in the checkpoint folder: once they are
     # appended to the cleaned table, recomputing them from the table would
     # find nothing new.
-    fresh = cut_lineage(new_rows(clean, stored_clean, cleaning.LINE_KEY, cleaning.LINE_KEY))
-    touched = cut_lineage(fresh.select("mmsi").distinct())
+    fresh = cut_lineage(new_rows(clean, stored_clean, cleaning.LINE_KEY, cleaning.LINE_KEY), "fresh_reports")
+    touched = cut_lineage(fresh.select("mmsi").distinct(), "touched_vessels")
     if touched.limit(1).count() == 0:
         return read_stored(spark, traj_path)
     append_new(rejects, f"{root}/rejects", cleaning.LINE_KEY, cleaning.LINE_KEY)

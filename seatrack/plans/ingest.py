@@ -179,7 +179,7 @@ def clean_and_store(spark: SparkSession, raw: DataFrame, root: str) -> tuple[Dat
 
     Returns the stored cleaned table read back, and both paths.
     """
-    clean, rejects = cleaning.split_timed(cut_lineage(cleaning.time_reports(raw)))
+    clean, rejects = cleaning.split_timed(cut_lineage(cleaning.time_reports(raw), "timed_reports"))
     clean_path, rejects_path = f"{root}/clean_reports", f"{root}/rejects"
     append_new(clean, clean_path, cleaning.LINE_KEY, cleaning.LINE_KEY, partition_by=["year_month"])
     append_new(rejects, rejects_path, cleaning.LINE_KEY, cleaning.LINE_KEY)

@@ -274,7 +274,7 @@ def ingest_trajectories(spark: SparkSession, raw: DataFrame, ships: DataFrame |
     # Cleaned once and materialised in the shared folder: rejects, stored
     # reports, vessels and segments all read it, and a lost executor does
     # not send the job back to the raw lines.
-    clean, rejects = cleaning.split_timed(cut_lineage(cleaning.time_reports(raw)))
+    clean, rejects = cleaning.split_timed(cut_lineage(cleaning.time_reports(raw), "timed_reports"))
     append_new(rejects, f"{root}/rejects", cleaning.LINE_KEY, cleaning.LINE_KEY)
     append_new(clean, f"{root}/clean_reports", cleaning.LINE_KEY, cleaning.LINE_KEY, partition_by=["year_month"])
     built_ships = dimensions.build_ships(clean)

@@ -73,13 +73,19 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/seatrack-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the result.
-
-    A reliable checkpoint survives the loss of executors, unlike a local one.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in a new folder under the shared
+    checkpoint root and return the table read back.
+
+    Like a reliable checkpoint it survives the loss of executors, but it
+    computes ``df`` once (an eager RDD checkpoint computes it twice, once to
+    count and once to save), stays columnar and lets later scans prune
+    columns and push filters.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_path(path: str) -> str:
