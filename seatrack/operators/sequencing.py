@@ -30,13 +30,44 @@ def day_bucket(ts: str | Column) -> Column:
     return F.date_trunc("day", F.col(ts) if isinstance(ts, str) else ts)
 
 
+def _null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add plain, never-null stand-ins for ``keys``: each key's value with
+    nulls replaced by a typed default, and a null flag. Windows and joins on
+    the stand-ins treat a null key as one key, and because both use the same
+    columns, a join after a window reuses the window's hash partitioning
+    instead of shuffling every row again (a null-safe join condition would
+    hash on derived expressions and force that second shuffle)."""
+    defaults = {"string": F.lit(""), "timestamp": F.lit(0).cast("timestamp"),
+                "date": F.lit(0).cast("timestamp").cast("date"), "boolean": F.lit(False)}
+    out, names = df, []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType.simpleString()
+        default = defaults.get(dtype, F.lit(0).cast(dtype))
+        out = out.withColumns({f"_seq_k{i}": F.coalesce(F.col(k), default),
+                               f"_seq_n{i}": F.col(k).isNull()})
+        names += [f"_seq_k{i}", f"_seq_n{i}"]
+    return out, names
+
+
+def _bucketed(df: DataFrame, keys: Sequence[str], bucket: Column) -> tuple[DataFrame, list[str], list[str], list]:
+    """``df`` with never-null key stand-ins and a never-null bucket plus its
+    null flag; returns the frame, the key columns, the bucket columns and
+    the bucket order (a null bucket first, as an ascending sort puts it)."""
+    b = df.withColumn(_B, bucket)
+    b = b.withColumn("_seq_bn", F.col(_B).isNull())
+    b, _ = _null_safe_keys(b, [_B])
+    b = b.drop(_B, "_seq_n0").withColumnRenamed("_seq_k0", _B)
+    b, nk = _null_safe_keys(b, keys)
+    return b, nk, ["_seq_bn", _B], [F.col("_seq_bn").desc(), F.col(_B)]
+
+
 def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Join on ``cols`` treating nulls as equal, keeping one copy of each."""
+    """Equi-join on never-null ``cols``, keeping one copy of each."""
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
                      *[c for c in right.columns if c not in cols])
     cond = None
     for c in cols:
-        term = left[c].eqNullSafe(r[f"_r_{c}"])
+        term = left[c] == r[f"_r_{c}"]
         cond = term if cond is None else cond & term
     return left.join(r, cond, "inner").drop(*[f"_r_{c}" for c in cols])
 
@@ -45,17 +76,18 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
                   value: Column, out: str, include_current: bool = False) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the key's rows before this one in
     ``order`` (and this row too if ``include_current``). Nulls add nothing."""
-    keys, order = list(keys), list(order)
-    b = df.withColumn(_B, bucket).withColumn("_seq_v", F.coalesce(value.cast("long"), F.lit(0)))
-    sums = b.groupBy(*keys, _B).agg(F.sum("_seq_v").alias("_seq_n"))
-    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(*keys, _B, F.coalesce(F.sum("_seq_n").over(before), F.lit(0)).alias("_seq_off"))
+    order = list(order)
+    b, nk, bk, border = _bucketed(df, keys, bucket)
+    b = b.withColumn("_seq_v", F.coalesce(value.cast("long"), F.lit(0)))
+    sums = b.groupBy(*nk, *bk).agg(F.sum("_seq_v").alias("_seq_sum"))
+    before = Window.partitionBy(*nk).orderBy(*border).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*nk, *bk, F.coalesce(F.sum("_seq_sum").over(before), F.lit(0)).alias("_seq_off"))
     end = 0 if include_current else -1
-    local = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    local = Window.partitionBy(*nk, *bk).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     b = b.withColumn("_seq_local", F.coalesce(F.sum("_seq_v").over(local), F.lit(0)))
-    out_df = _join_on(b, offsets, [*keys, _B])
+    out_df = _join_on(b, offsets, [*nk, *bk])
     return out_df.withColumn(out, F.col("_seq_off") + F.col("_seq_local")).drop(
-        _B, "_seq_v", "_seq_local", "_seq_off")
+        "_seq_v", "_seq_local", "_seq_off", *nk, *bk)
 
 
 def position(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
@@ -70,25 +102,25 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
     """Add ``prev_<c>`` and ``next_<c>`` for each column in ``cols``: the values
     of the row before and after this one within its key, as ``lag``/``lead``
     over the key's whole history would give (null at the ends)."""
-    keys, order, cols = list(keys), list(order), list(cols)
+    order, cols = list(order), list(cols)
     row = F.struct(*[F.col(c) for c in cols])
-    b = df.withColumn(_B, bucket).withColumn("_seq_row", row)
-    w = Window.partitionBy(*keys, _B).orderBy(*order)
+    b, nk, bk, border = _bucketed(df.withColumn("_seq_row", row), keys, bucket)
+    w = Window.partitionBy(*nk, *bk).orderBy(*order)
     if prev:
         b = b.withColumn("_seq_lag", F.lag("_seq_row").over(w))
     if nxt:
         b = b.withColumn("_seq_lead", F.lead("_seq_row").over(w))
     rank = F.struct(*[F.col(o) for o in order])
-    ends = b.groupBy(*keys, _B).agg(
+    ends = b.groupBy(*nk, *bk).agg(
         F.min_by("_seq_row", rank).alias("_seq_first"),
         F.max_by("_seq_row", rank).alias("_seq_last"))
-    wb = Window.partitionBy(*keys).orderBy(_B)
+    wb = Window.partitionBy(*nk).orderBy(*border)
     summary = ends.select(
-        *keys, _B,
+        *nk, *bk,
         F.lag("_seq_last").over(wb).alias("_seq_prev_bucket"),
         F.lead("_seq_first").over(wb).alias("_seq_next_bucket"))
-    j = _join_on(b, summary, [*keys, _B])
-    drop = [_B, "_seq_row", "_seq_prev_bucket", "_seq_next_bucket"]
+    j = _join_on(b, summary, [*nk, *bk])
+    drop = ["_seq_row", "_seq_prev_bucket", "_seq_next_bucket", *nk, *bk]
     if prev:
         p = F.when(F.col("_seq_lag").isNull(), F.col("_seq_prev_bucket")).otherwise(F.col("_seq_lag"))
         j = j.withColumn("_seq_p", p)

@@ -33,9 +33,9 @@ def backfill_reports(spark: SparkSession, raw: DataFrame, root: str, min_points:
     touched = cut_lineage(fresh.select("mmsi").distinct(), "touched_vessels")
     if touched.limit(1).count() == 0:
         return read_stored(spark, traj_path)
-    append_new(rejects, f"{root}/rejects", cleaning.LINE_KEY, cleaning.LINE_KEY)
-    append_new(dimensions.build_ships(fresh), f"{root}/ships", ["mmsi"], ["valid_from"])
-    append_new(fresh, clean_path, cleaning.LINE_KEY, cleaning.LINE_KEY, partition_by=["year_month"])
+    append_new(rejects, f"{root}/rejects", cleaning.LINE_KEY, cleaning.LINE_KEY, unique=True)
+    append_new(dimensions.build_ships(fresh), f"{root}/ships", ["mmsi"], ["valid_from"], unique=True)
+    append_new(fresh, clean_path, cleaning.LINE_KEY, cleaning.LINE_KEY, partition_by=["year_month"], unique=True)
     vessel_reports = spark.read.parquet(clean_path).join(touched, "mmsi", "left_semi")
     rebuilt = build_trajectories(vessel_reports, min_points)
     current = read_stored(spark, traj_path)

@@ -181,8 +181,8 @@ def clean_and_store(spark: SparkSession, raw: DataFrame, root: str) -> tuple[Dat
     """
     clean, rejects = cleaning.split_timed(cut_lineage(cleaning.time_reports(raw), "timed_reports"))
     clean_path, rejects_path = f"{root}/clean_reports", f"{root}/rejects"
-    append_new(clean, clean_path, cleaning.LINE_KEY, cleaning.LINE_KEY, partition_by=["year_month"])
-    append_new(rejects, rejects_path, cleaning.LINE_KEY, cleaning.LINE_KEY)
+    append_new(clean, clean_path, cleaning.LINE_KEY, cleaning.LINE_KEY, partition_by=["year_month"], unique=True)
+    append_new(rejects, rejects_path, cleaning.LINE_KEY, cleaning.LINE_KEY, unique=True)
     return spark.read.parquet(clean_path), clean_path, rejects_path
 
 
@@ -211,7 +211,7 @@ def store_new_ships(spark: SparkSession, built: DataFrame, ships: DataFrame, pat
     new = built.join(stored.select("mmsi"), "mmsi", "left_anti")
     new = new.select(*[F.col(c) if c in new.columns else F.lit(None).cast(t).alias(c)
                        for c, t in ((f.name, f.dataType) for f in stored.schema.fields)])
-    append_new(new, path, ["mmsi"], ["mmsi"])
+    append_new(new, path, ["mmsi"], ["mmsi"], unique=True)
 
 
 def run_build_ships(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -255,7 +255,10 @@ def build_trajectories(clean: DataFrame, min_points: int = 500) -> DataFrame:
     """
     seg = trajectories.segment_points(clean, min_points=min_points, keep_tail=False)
     traj = trajectories.assemble_trajectories(seg, status_cols=("navigational_status_text",))
-    traj = traj.withColumn("id", F.xxhash64("mmsi", "start_dt"))
+    # The packed segments (one row per 501 reports) are written once: the
+    # route numbering below reads them in three branches, which would
+    # otherwise each rerun the point-level numbering and packing.
+    traj = cut_lineage(traj.withColumn("id", F.xxhash64("mmsi", "start_dt")), "packed_segments")
     traj = trajectories.flag_gaps(traj)
     traj = trajectories.detect_arrivals(traj, status_col="navigational_status_text")
     traj = trajectories.assign_routes(traj).withColumn("route_id", F.col("route_key"))
@@ -275,13 +278,13 @@ def ingest_trajectories(spark: SparkSession, raw: DataFrame, ships: DataFrame |
     # reports, vessels and segments all read it, and a lost executor does
     # not send the job back to the raw lines.
     clean, rejects = cleaning.split_timed(cut_lineage(cleaning.time_reports(raw), "timed_reports"))
-    append_new(rejects, f"{root}/rejects", cleaning.LINE_KEY, cleaning.LINE_KEY)
-    append_new(clean, f"{root}/clean_reports", cleaning.LINE_KEY, cleaning.LINE_KEY, partition_by=["year_month"])
+    append_new(rejects, f"{root}/rejects", cleaning.LINE_KEY, cleaning.LINE_KEY, unique=True)
+    append_new(clean, f"{root}/clean_reports", cleaning.LINE_KEY, cleaning.LINE_KEY, partition_by=["year_month"], unique=True)
     built_ships = dimensions.build_ships(clean)
     if ships is not None:
         store_new_ships(spark, built_ships, ships, f"{root}/ships")
     else:
-        append_new(built_ships, f"{root}/ships", ["mmsi"], ["mmsi"])
+        append_new(built_ships, f"{root}/ships", ["mmsi"], ["mmsi"], unique=True)
     built = build_trajectories(clean, min_points)
     path = write_trajectories(built, root)
     stored = read_stored(spark, path)

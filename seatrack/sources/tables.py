@@ -43,35 +43,36 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def new_rows(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str],
-             order: Sequence[str]) -> DataFrame:
-    """Rows of ``batch`` whose key is not stored, one per key (first in ``order``)."""
-    fresh = first_per_key(batch, keys, order)
+             order: Sequence[str], unique: bool = False) -> DataFrame:
+    """Rows of ``batch`` whose key is not stored, one per key (first in ``order``).
+
+    With ``unique`` the caller promises the batch already holds one row per
+    key, and the per-key reduction (a shuffle of the whole batch) is skipped.
+    """
+    fresh = batch if unique else first_per_key(batch, keys, order)
     if stored is None:
         return fresh
     return fresh.join(stored.select(*keys), list(keys), "left_anti")
 
 
 def append_new(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],
-               partition_by: Sequence[str] = ()) -> int:
+               partition_by: Sequence[str] = (), unique: bool = False) -> int:
     """Append to the Parquet table at ``path`` only rows whose key it lacks.
 
-    Returns the number of rows written. Running it again with the same batch
-    writes nothing.
+    One write job: the stored keys are listed when the plan is built, so the
+    files this write adds are not read by it. Returns the number of rows
+    added (the table's row count after less before, both answered from
+    Parquet footers, assuming no other writer at the same time). Running it
+    again with the same batch adds nothing.
     """
     spark = batch.sparkSession
     stored = read_stored(spark, path, batch.schema)
-    todo = new_rows(batch, stored, keys, order)
-    todo = todo.cache()
-    try:
-        n = todo.count()
-        if n:
-            writer = todo.write.mode("append")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(path)
-        return n
-    finally:
-        todo.unpersist()
+    before = stored.count() if stored is not None else 0
+    writer = new_rows(batch, stored, keys, order, unique).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path).count() - before
 
 
 def write_trajectories(segments: DataFrame, root: str, table: str = "trajectories",

@@ -19,7 +19,7 @@ def _odd_track(spark, n=400, seed=7):
     rows = []
     for i in range(n):
         ship = rnd.choice([1, 1, 1, 2, 3, None])          # one hot vessel and a null key
-        ts = t0 + dt.timedelta(minutes=rnd.randint(0, 60 * 24 * 20))
+        ts = None if rnd.random() < 0.03 else t0 + dt.timedelta(minutes=rnd.randint(0, 60 * 24 * 20))
         rows.append((ship, ts, i, rnd.choice([0.0, 1.0, None]), rnd.random() < 0.2))
     return spark.createDataFrame(rows, "ship_id long, timestamp timestamp, seq long, v double, flag boolean")
 
