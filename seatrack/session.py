@@ -85,7 +85,8 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = run_folder(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    # The schema is given so that an empty result (no data files) reads back.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def local_path(path: str) -> str:

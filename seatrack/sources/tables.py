@@ -72,7 +72,8 @@ def append_new(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path).count() - before
+    after = read_stored(spark, path, batch.schema)
+    return (after.count() if after is not None else 0) - before
 
 
 def write_trajectories(segments: DataFrame, root: str, table: str = "trajectories",

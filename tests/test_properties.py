@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from seatrack.operators import lookup, sequencing, simplify, spatial, trajectories
+from seatrack import session
 from seatrack.sources import tables
 
 
@@ -215,3 +216,12 @@ def test_broadcast_only_when_small(spark):
     big = spark.range(1000)
     assert "broadcast" in lookup.broadcast_if_small(small, 100)._jdf.queryExecution().analyzed().toString().lower()
     assert lookup.broadcast_if_small(big, 100) is big
+
+
+def test_empty_results_store_and_read_back(spark, tmp_path):
+    empty = spark.createDataFrame([], "mmsi string, start_dt timestamp, year_month string")
+    cut = session.cut_lineage(empty, "empty")
+    assert cut.schema == empty.schema and cut.count() == 0
+    path = str(tmp_path / "nothing")
+    assert tables.append_new(empty, path, ["mmsi", "start_dt"], ["start_dt"], ["year_month"]) == 0
+    assert tables.append_new(empty, path, ["mmsi", "start_dt"], ["start_dt"], ["year_month"]) == 0
