@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatrack.llm.near_duplicates import near_duplicate_groups
+from seatrack.llm.repeated_text import repeated_text_report
 from seatrack.plans.common import load
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and which one stands for it."""
     return near_duplicate_groups(load(spark, data_dir, "documents"))
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when strings of 200 bytes that occur twice are cut."""
+    return repeated_text_report(load(spark, data_dir, "documents"))
