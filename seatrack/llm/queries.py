@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from seatrack.llm.mixing import mix_plan
 from seatrack.llm.near_duplicates import near_duplicate_groups
+from seatrack.llm.packing import pack_documents
 from seatrack.llm.repeated_text import repeated_text_report
+from seatrack.llm.sharding import balanced_shards
 from seatrack.plans.common import load
 
 
@@ -17,3 +21,23 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when strings of 200 bytes that occur twice are cut."""
     return repeated_text_report(load(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weight takes."""
+    return mix_plan(load(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes."""
+    text = F.coalesce("text", F.lit(""))
+    rows = load(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash"))
+    placed = balanced_shards(rows, 16, size="size", group="text_hash", row="doc_id")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens."""
+    return pack_documents(load(spark, data_dir, "documents")).withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
