@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatrack.llm.divergence import quality_verdicts
+from seatrack.llm.factorisation import score_documents
+from seatrack.llm.merkle import neighbour_fingerprints
 from seatrack.llm.mixing import mix_plan
 from seatrack.llm.near_duplicates import near_duplicate_groups
 from seatrack.llm.packing import pack_documents
 from seatrack.llm.repeated_text import repeated_text_report
 from seatrack.llm.sharding import balanced_shards
+from seatrack.llm.warc import archive_round_trip
+from seatrack.llm.wrappers import main_texts
 from seatrack.plans.common import load
 
 
@@ -41,3 +46,29 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     return pack_documents(load(spark, data_dir, "documents")).withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents read like running text of some language of the corpus."""
+    return quality_verdicts(load(spark, data_dir, "documents"))
+
+
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle fingerprints of all documents, compared with an edit and a neighbour."""
+    return neighbour_fingerprints(load(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as web archives and read back, one row per capture."""
+    captures = archive_round_trip(load(spark, data_dir, "pages"))
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_texts(load(spark, data_dir, "pages")).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A learned quality score for every document."""
+    return score_documents(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
