@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -119,18 +120,27 @@ def train(docs: DataFrame, labels: DataFrame) -> FactorisationMachine:
     return fit([(np.frombuffer(n, np.int32), np.frombuffer(v, np.float32).astype(float), q) for n, v, q in zip(*(rows.column(c).to_pylist() for c in ("numbers", "values", "quality")))])
 
 
+def with_scores(docs: DataFrame, labels: DataFrame, column: str = "score") -> DataFrame:
+    """``docs`` with a learned score of its ``text``, 0 to 1, in a new column."""
+    model = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return texts.map(model.value.score).astype(float)
+
+    return docs.withColumn(column, score(F.col("text").cast("string")))
+
+
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per row of ``docs``: doc_id, held_out, score and predicted.
 
-    Scores are 0 to 1 and come from the text alone; a null or empty text has a
-    score as well. ``predicted`` is 1 from a score of 0.7 on.
+    Scores come from the text alone; a null or empty text has a score as well.
+    ``predicted`` is 1 from a score of 0.7 on.
     """
-    model = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
+    return with_scores(docs.select("doc_id", "text"), labels).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= KEPT_FROM).cast("int").alias("predicted"))
 
-    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine = model.value
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([machine.score(t) for t in batch.column("text").to_pylist()], pa.float64())], ["doc_id", "score"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(scores, "doc_id long, score double")
-    return rows.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= KEPT_FROM).cast("int").alias("predicted"))
+def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with a score of 0.7 or more, all columns as they are."""
+    return with_scores(docs, labels, "__score").where(F.col("__score") >= KEPT_FROM).drop("__score")

@@ -7,8 +7,8 @@ optional, and texts become slots. A wrapper is kept as a tree of groups, each
 with its pages and the characters it holds, so two wrappers align like two pages
 do, and a host's pages can be aligned in many tasks and then together.
 
-The wrapper says where a host keeps its main text: in ``article`` or ``main``
-elements or, without those, in the innermost group that holds most of the text.
+The wrapper says where a host keeps its main text: in an ``article`` or ``main``
+group or, without those, in the innermost group that holds most of the text.
 Menus, page headers and footers, sidebars, notices, adverts, forms and comments
 are told by element or by name, wherever they stand.
 """
@@ -141,27 +141,33 @@ def align(a: list, b: list) -> list:
 
 
 def main_path(wrapper: list) -> list[str]:
-    """Names of the elements that lead to a host's main text; empty if it is in
-    ``article`` or ``main`` elements."""
-    def has_main(group: list) -> bool:
-        return group[0] in MAIN or any(has_main(g) for g in group[5] if not g[0].endswith("*"))
-
-    path: list[str] = []
-    while not has_main(wrapper):
+    """Names of the groups that lead to a host's main text: its first ``article``
+    or ``main`` group or else the innermost that holds most of the text."""
+    def to_main(group: list) -> list[str] | None:
+        if group[0] in MAIN:
+            return [group[0]]
+        inside = (to_main(g) for g in group[5] if not g[0].endswith("*"))
+        return next(([group[0], *path] for path in inside if path), None)
+
+    if path := to_main(wrapper):
+        return path[1:]
+    path = []
+    while True:
         inside = [g for g in wrapper[5] if not g[0].endswith("*")]
         largest = max(inside, key=lambda g: g[2], default=None)
         if largest is None or largest[3] or not largest[5] or 2 * largest[2] < sum(g[2] for g in inside):
             return path
         path.append(largest[0])
         wrapper = largest
-    return []
 
 
 def page_text(html: str, path: list[str]) -> str:
-    """The main text of a page of a host with that main path."""
+    """The main text of a page: the slots that align with the main group of its
+    host's wrapper, and further ``article`` or ``main`` elements. A page that has
+    neither gives all that is not beside the main text."""
     page = [(p, t) for p, t in blocks(html) if not any(name.endswith("*") for name in p)]
-    main = [t for p, t in page if not MAIN.isdisjoint(p)] or [t for p, t in page if list(p[:len(path)]) == path] or [t for _, t in page]
-    return "\n\n".join(main)
+    main = [t for p, t in page if path and list(p[:len(path)]) == path or not MAIN.isdisjoint(p)]
+    return "\n\n".join(main or [t for _, t in page])
 
 
 _WRAPPER = pa.schema([("host", pa.string()), ("part", pa.int32()), ("wrapper", pa.string())])
@@ -229,7 +235,6 @@ def main_texts(pages: DataFrame) -> DataFrame:
     text; pages without a url share one wrapper.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
-    # Only hosts without article or main elements need a path of their own.
-    paths = host_wrappers(pages).mapInArrow(_paths, "host string, path string").where("path != ''")
+    paths = host_wrappers(pages).mapInArrow(_paths, "host string, path string")
     return (pages.withColumn("host", host_of(F.col("url"))).join(paths, "host", "left").select("page_id", "url", "html", "path")
             .mapInArrow(_texts, "page_id long, url string, text string"))
