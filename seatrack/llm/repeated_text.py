@@ -231,9 +231,9 @@ def remove_repeated_text(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> Dat
     """``docs`` with the repeated strings cut out of ``text``; n_chars, where
     there is such a column, follows. A character that loses some of its bytes
     goes as a whole. Other rows and columns stay as they are."""
-    cut = cut_repeated_text(docs, least_bytes).select(F.col("doc_id").alias("__id"), F.col("tag").alias("__tag"), F.col("kept").alias("__kept"))
-    text = F.when(F.col("__kept").isNull(), F.col("text")).otherwise(F.regexp_replace(F.decode_lossy("__kept"), "�", ""))
-    joined = docs.join(cut, (docs["doc_id"] == cut["__id"]) & (text_tag(docs["text"]) == cut["__tag"]), "left").withColumn("text", text)
+    cut = cut_repeated_text(docs, least_bytes).select(F.col("doc_id").alias("__id"), F.col("tag").alias("__tag"), F.col("text").alias("__kept"))
+    joined = docs.join(cut, (docs["doc_id"] == cut["__id"]) & (text_tag(docs["text"]) == cut["__tag"]), "left").withColumn("text", F.coalesce("__kept", "text"))
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("__kept").isNull(), F.col("n_chars")).otherwise(F.char_length("text")))
+        length = F.char_length("__kept").cast(docs.schema["n_chars"].dataType)
+        joined = joined.withColumn("n_chars", F.coalesce(length, "n_chars"))
     return joined.select(*docs.columns)
