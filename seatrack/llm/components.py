@@ -4,7 +4,9 @@ Each step is joins and aggregates on the links alone, so no component is ever
 gathered in one task or on the driver. A large star moves every larger
 neighbour of a node to the node's least neighbour; a small star does the same
 for the smaller ones. After a few rounds, every node hangs directly on the
-least id of its component and the links no longer change.
+least id of its component and the links no longer change. The least neighbours
+are written before they are joined: Spark can then split a node with very many
+links over several tasks.
 """
 
 from __future__ import annotations
@@ -22,14 +24,14 @@ def _state(links: DataFrame) -> tuple:
 
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("root"))
+    least = cut_lineage(both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("root")), "least")
     return (both.where(F.col("dst") > F.col("src")).join(least, "src")
             .select(F.col("dst").alias("src"), F.col("root").alias("dst")).distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     down = links.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-    least = down.groupBy("src").agg(F.min("dst").alias("root"))
+    least = cut_lineage(down.groupBy("src").agg(F.min("dst").alias("root")), "least")
     moved = down.join(least, "src").where(F.col("dst") != F.col("root")).select(F.col("dst").alias("src"), F.col("root").alias("dst"))
     return moved.unionByName(least.select("src", F.col("root").alias("dst"))).distinct()
 

@@ -148,7 +148,7 @@ def _blocks(members: DataFrame) -> DataFrame:
     blocks of its own; the others share mixed blocks. Blocks of one and the
     same component need no comparison.
     """
-    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    sizes = cut_lineage(members.groupBy("bucket", "component").agg(F.count("*").alias("size")), "sizes")
     mixed = (sizes.groupBy("bucket").agg(F.count("*").alias("components"), F.sum(F.when(F.col("size") <= BLOCK, F.col("size")).otherwise(0)).alias("pool"))
              .where("components > 1"))
     large = F.col("size") > BLOCK
@@ -183,7 +183,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     rows = classes.select(F.col("first").alias("doc"), F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most").drop("most")
-    members = cut_lineage(rows.join(shared, "bucket"), "buckets")
+    members = cut_lineage(rows.join(cut_lineage(shared, "shared"), "bucket"), "buckets")
 
     wanted = members.select("doc").distinct()
     texts = docs.join(wanted, docs["doc_id"] == wanted["doc"]).select("doc", "text")

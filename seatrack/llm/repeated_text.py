@@ -168,9 +168,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _repeated(rows: DataFrame, *rank: str) -> DataFrame:
-    """The rows whose rank is not unique."""
+    """The rows whose rank is not unique. The repeated ranks are written first,
+    as Spark can split a common key only where it joins two plain exchanges."""
     twice = rows.groupBy(*rank).agg(F.count("*").alias("times")).where("times > 1").drop("times")
-    return rows.join(twice, list(rank))
+    return rows.join(cut_lineage(twice, "repeated-ranks"), list(rank))
 
 
 def text_tag(text: Column) -> Column:
@@ -195,16 +196,17 @@ def cut_repeated_text(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFr
     places = cut_lineage(_repeated(places, "rank"), "places")
 
     kinds = places.groupBy("rank", "around").agg(F.count("*").alias("times"), F.min(F.struct(*doc, "place")).alias("first"))
-    edged = kinds.groupBy("rank").agg((F.count("*") > 1).alias("edged"))
-    placed = cut_lineage(places.join(kinds.join(edged, "rank"), ["rank", "around"])
+    kinds = cut_lineage(kinds, "surroundings")
+    edged = cut_lineage(kinds.groupBy("rank").agg(F.count("*").alias("kinds")).where("kinds > 1").select("rank", F.lit(True).alias("edged")), "edges")
+    placed = cut_lineage(places.join(kinds.join(edged, "rank", "left"), ["rank", "around"])
                          .select(*doc, "place", (F.col("times") > 1).alias("whole"),
-                                 (F.col("edged") & (F.struct(*doc, "place") == F.col("first"))).alias("edge")).where("whole OR edge"), "kinds")
+                                 (F.coalesce("edged", F.lit(False)) & (F.struct(*doc, "place") == F.col("first"))).alias("edge")).where("whole OR edge"), "kinds")
 
     packed = cut_lineage(docs.join(placed.select(*doc).distinct(), doc).select(*doc, "text").mapInArrow(_pack, "doc_id long, tag int, packed binary")
                          .dropDuplicates(doc), "texts")
     edges = placed.where("edge").groupBy(*doc).agg(F.collect_list("place").alias("places"))
     strings = packed.join(edges, doc).mapInArrow(_double(least_bytes), "rank long, doc_id long, tag int, place int")
-    strings = _repeated(cut_lineage(strings, "strings"), "rank")
+    strings = _repeated(strings, "rank")
 
     before = least_bytes - least_bytes // 2
     start = F.greatest(F.col("place") - before, F.lit(0)).cast("long")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatrack.session import run_folder
+from seatrack.session import cut_lineage, run_folder
 
 #: Smaller payloads are always stored, as a revisit record would be no shorter.
 LEAST_REVISIT_BYTES = 100
@@ -53,7 +53,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
                          F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     pages = pages.withColumn("digest", F.sha2("html", 256))
     firsts = pages.where(F.octet_length("html") >= LEAST_REVISIT_BYTES).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
-    pages = pages.join(firsts.where("copies > 1").drop("copies"), "digest", "left")
+    pages = pages.join(cut_lineage(firsts.where("copies > 1").drop("copies"), "copies"), "digest", "left")
 
     revisit = F.col("page_id") > F.col("first")
     capture, first = _record_id("capture", F.col("page_id")), _record_id("capture", F.col("first"))
@@ -136,9 +136,12 @@ def archive_round_trip(pages: DataFrame) -> DataFrame:
     Rows that repeat a page_id are one capture."""
     folder = run_folder(pages.sparkSession, "warc")
     write_archives(pages, folder)
-    captures = assemble_captures(read_archives(pages.sparkSession, folder).drop("payload")).select(
+    records = cut_lineage(read_archives(pages.sparkSession, folder).drop("payload"), "records")
+    captures = assemble_captures(records).select(
         "capture_id", F.col("metadata.page_id").cast("long").alias("page_id"),
         *(F.col(f"response.{c}").alias(c) for c in ("url", "payload_bytes", "payload_digest", "record_type", "refers_to")))
-    stored = captures.where("record_type = 'response'").select(F.col("capture_id").alias("refers_to"), F.col("page_id").alias("first"), F.col("payload_bytes").alias("bytes"))
-    return captures.join(stored, "refers_to", "left").select(
-        "page_id", "url", F.coalesce("bytes", "payload_bytes").alias("payload_bytes"), "payload_digest", "record_type", F.col("first").alias("refers_to"))
+    stored = captures.where("record_type = 'response'").select(F.col("capture_id").alias("stored"), F.col("page_id").alias("first"), F.col("payload_bytes").alias("bytes"))
+    # A response stands for itself, so that its missing reference is no common join key.
+    return captures.join(stored, F.coalesce("refers_to", "capture_id") == F.col("stored"), "left").select(
+        "page_id", "url", F.coalesce("bytes", "payload_bytes").alias("payload_bytes"), "payload_digest", "record_type",
+        F.when(F.col("record_type") == "revisit", F.col("first")).alias("refers_to"))
