@@ -159,9 +159,16 @@ def planar_distance(p: Column, q: Column) -> Column:
     return F.hypot(p["lon"] - q["lon"], p["lat"] - q["lat"])
 
 
+def plain_number(value: Column) -> Column:
+    """Shortest decimal text of a double that reads back the same, without an exponent."""
+    text = value.cast("string")
+    plain = F.regexp_replace(text.cast("decimal(38,30)").cast("string"), "0+$", "")
+    return F.when(text.contains("E-"), plain).otherwise(text)
+
+
 def wkt(line: Column) -> Column:
     """Well-known text of a line: LINESTRING(lon lat, ...), or POINT for one point."""
-    coords = F.transform(line, lambda p: F.concat(p["lon"].cast("string"), F.lit(" "), p["lat"].cast("string")))
+    coords = F.transform(line, lambda p: F.concat(plain_number(p["lon"]), F.lit(" "), plain_number(p["lat"])))
     body = F.array_join(coords, ", ")
     return F.when(F.size(line) == 1, F.concat(F.lit("POINT("), body, F.lit(")"))).otherwise(
         F.concat(F.lit("LINESTRING("), body, F.lit(")")))

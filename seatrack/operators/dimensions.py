@@ -1,11 +1,9 @@
 """Vessel and status dimensions, and the lookups that attach their keys.
 
-Dimension tables are small next to the reports. The status dictionary is a
-fixed vocabulary and is broadcast after a bounded row count. The vessel
-register grows with the data, so it is never forced into a broadcast:
-Catalyst broadcasts it only while its estimated size is under
-``spark.sql.autoBroadcastJoinThreshold`` and AQE re-checks the real size at
-run time, falling back to a shuffle join on mmsi beyond that.
+Dimension tables are small next to the reports, but the vessel register grows
+with the data. So no broadcast is forced: Spark broadcasts a side only while
+its size is under ``spark.sql.autoBroadcastJoinThreshold``, which AQE checks
+again at run time.
 """
 
 from __future__ import annotations
@@ -15,8 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatrack.operators.lookup import broadcast_if_small
-
 SHIP_ATTRIBUTES = ["imo", "ship_name", "type_of_ship_and_cargo", "type_of_ship", "type_of_cargo",
                    "draught", "size_a", "size_b", "size_c", "size_d"]
 OPEN_END = dt.date(9999, 12, 31)
@@ -43,7 +39,8 @@ def build_ships(clean: DataFrame, existing: DataFrame | None = None) -> DataFram
         F.to_date(F.col("r")["timestamp"]).alias("valid_from"),
         F.lit(OPEN_END).alias("valid_to"))
     if existing is not None:
-        ships = ships.join(existing.select("mmsi"), "mmsi", "left_anti")
+        known = existing.select(F.col("mmsi").alias("_known"))
+        ships = ships.join(known, F.col("mmsi").eqNullSafe(F.col("_known")), "left_anti")
     return ships
 
 
@@ -75,7 +72,7 @@ def encode_status(reports: DataFrame, nav_status: DataFrame,
                   text_col: str = "navigational_status_text") -> DataFrame:
     """Add ``status_id``: the dictionary id of the status text, 0 when null or
     unknown. The feed's own numeric code stays in ``navigational_status``."""
-    codes = broadcast_if_small(nav_status.select(F.col("code").alias("_code"), F.col("id").alias("_status_id")))
+    codes = nav_status.select(F.col("code").alias("_code"), F.col("id").alias("_status_id"))
     return (reports.join(codes, reports[text_col] == codes["_code"], "left")
             .withColumn("status_id", F.coalesce(F.col("_status_id"), F.lit(0)).cast("int"))
             .drop("_code", "_status_id"))
@@ -84,6 +81,6 @@ def encode_status(reports: DataFrame, nav_status: DataFrame,
 def decode_status(points: DataFrame, nav_status: DataFrame, id_col: str = "navigational_status",
                   out: str = "status") -> DataFrame:
     """Add the status text of a dictionary id (null for 0 or an unknown id)."""
-    codes = broadcast_if_small(nav_status.select(F.col("id").alias("_sid"), F.col("code").alias("_scode")))
+    codes = nav_status.select(F.col("id").alias("_sid"), F.col("code").alias("_scode"))
     return (points.join(codes, points[id_col] == codes["_sid"], "left")
             .withColumnRenamed("_scode", out).drop("_sid"))

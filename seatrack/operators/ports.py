@@ -4,9 +4,7 @@ Ports are spread over a latitude/longitude grid whose cells are at least the
 search radius in latitude; each port is listed in every cell its radius can
 reach (wider in longitude towards the poles). A point then looks only at the
 ports of its own cell, an equi-join, and the exact great-circle distance
-settles the rest. The port table is a fixed map layer, so the exploded side
-is broadcast once a bounded count shows it is small; a larger layer is
-joined by a shuffle on the cell instead.
+settles the rest.
 """
 
 from __future__ import annotations
@@ -17,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatrack.functions.geometry import EARTH_RADIUS_M, haversine_m
-from seatrack.operators.lookup import broadcast_if_small
 
 
 def _cell(v: Column, size: float) -> Column:
@@ -32,7 +29,10 @@ def port_cells(ports: DataFrame, radius_m: float, cell_deg: float, name_col: str
     lon = F.col("_pgeom")["lon"]
     reach = F.least(F.abs(lat) + F.lit(dlat), F.lit(89.999))
     dlon = F.least(F.lit(dlat) / F.cos(F.radians(reach)), F.lit(180.0))
-    xs = F.sequence(_cell(lon - dlon, cell_deg), _cell(lon + dlon, cell_deg))
+    # A port near longitude 180 also reaches cells beyond it, at the other end.
+    turns = F.array(*map(F.lit, (-360.0, 0.0, 360.0)))
+    xs = F.flatten(F.transform(turns, lambda t: F.sequence(_cell(lon - dlon + t, cell_deg), _cell(lon + dlon + t, cell_deg))))
+    xs = F.array_distinct(F.filter(xs, lambda x: x.between(math.floor(-180 / cell_deg), math.floor(180 / cell_deg))))
     ys = F.sequence(_cell(lat - F.lit(dlat), cell_deg), _cell(lat + F.lit(dlat), cell_deg))
     return (ports.select(F.col(name_col).alias("_port"), F.col(geom_col).alias("_pgeom"))
             .withColumn("_cx", F.explode(xs)).withColumn("_cy", F.explode(ys)))
@@ -46,7 +46,7 @@ def nearest_port(df: DataFrame, point_col: str, key_cols: list[str], ports: Data
     get nulls. ``key_cols`` must identify the rows of ``df``.
     """
     cell_deg = max(math.degrees(radius_m / EARTH_RADIUS_M), 1e-6)
-    pc = broadcast_if_small(port_cells(ports, radius_m, cell_deg))
+    pc = port_cells(ports, radius_m, cell_deg)
     pts = (df.select(*key_cols, F.col(point_col).alias("_pt"))
            .where(F.col("_pt").isNotNull())
            .withColumns({"_cx": _cell(F.col("_pt")["lon"], cell_deg), "_cy": _cell(F.col("_pt")["lat"], cell_deg)}))

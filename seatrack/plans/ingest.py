@@ -183,7 +183,7 @@ def clean_and_store(spark: SparkSession, raw: DataFrame, root: str) -> tuple[Dat
     clean_path, rejects_path = f"{root}/clean_reports", f"{root}/rejects"
     append_new(clean, clean_path, cleaning.LINE_KEY, cleaning.LINE_KEY, partition_by=["year_month"], unique=True)
     append_new(rejects, rejects_path, cleaning.LINE_KEY, cleaning.LINE_KEY, unique=True)
-    return spark.read.parquet(clean_path), clean_path, rejects_path
+    return spark.read.schema(clean.schema).parquet(clean_path), clean_path, rejects_path
 
 
 def run_clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,9 +207,8 @@ def store_new_ships(spark: SparkSession, built: DataFrame, ships: DataFrame, pat
     """Store a vessel register: the existing rows, plus built rows for new mmsi only."""
     if read_stored(spark, path) is None:
         ships.write.mode("append").parquet(path)
-    stored = spark.read.parquet(path)
-    new = built.join(stored.select("mmsi"), "mmsi", "left_anti")
-    new = new.select(*[F.col(c) if c in new.columns else F.lit(None).cast(t).alias(c)
+    stored = spark.read.schema(ships.schema).parquet(path)
+    new = built.select(*[F.col(c) if c in built.columns else F.lit(None).cast(t).alias(c)
                        for c, t in ((f.name, f.dataType) for f in stored.schema.fields)])
     append_new(new, path, ["mmsi"], ["mmsi"], unique=True)
 
@@ -270,7 +269,7 @@ def ingest_points(spark: SparkSession, raw: DataFrame, ships: DataFrame, nav_sta
     points = reports_to_points(clean, ships, nav_status).select(*POINT_OUTPUT)
     path = f"{root}/points"
     append_new(points, path, ["ship_id", "timestamp"], ["ship_id"])
-    return spark.read.parquet(path)
+    return spark.read.schema(points.schema).parquet(path)
 
 
 def run_ingest_reports_to_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,7 +147,7 @@ WITH r AS (
   SELECT *, coalesce(sum(CASE WHEN arrived THEN 1 ELSE 0 END) OVER (PARTITION BY mmsi ORDER BY start_dt, id
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS route_no FROM {table}
 )
-SELECT *, mmsi || '_' || strftime(min(start_dt) OVER (PARTITION BY mmsi, route_no), '%Y-%m-%d %H:%M:%S') AS route_key
+SELECT *, coalesce(mmsi, '') || '_' || strftime(min(start_dt) OVER (PARTITION BY mmsi, route_no), '%Y-%m-%d %H:%M:%S') AS route_key
 FROM r
 """
 

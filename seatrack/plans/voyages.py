@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from seatrack.functions.status import MOVING, STATIONARY, UNDER_WAY, VAGUE, status_by_report, status_by_speed
 from seatrack.operators import intervals, ports, voyages
 from seatrack.plans.common import load
-from seatrack.session import run_folder
+from seatrack.session import cut_lineage, run_folder
 
 MODELS = [
     (1, "slow-point voyages: a moving slow report followed by a stop, full track, at least 2 hours and 6 points"),
@@ -134,20 +134,22 @@ def store_voyages(voyages_df: DataFrame, path: str, model_id: int) -> None:
 
 
 def store_voyage_rules(by_rule: dict[int, DataFrame], path: str) -> None:
-    """Replace the rows of each given rule in the voyage table at ``path`` in
-    one write job; rules not given keep their stored rows.
+    """Replace the rows of each given rule in the voyage table at ``path``;
+    rules not given keep their stored rows.
 
-    The rules are unioned into one plan, so scans and exchanges they share
-    are computed once, and dynamic partition overwrite swaps only the
-    partitions of the rules written.
+    The rules are unioned into one plan and written once, so scans and
+    exchanges they share are computed once. Then each rule's partition is
+    overwritten, also by nothing where the rule no longer finds a voyage.
     """
     rows = None
     for model_id, df in by_rule.items():
         part = df.withColumn("voyage_model_id", F.lit(model_id).cast("int"))
         rows = part if rows is None else rows.unionByName(part)
     rows = rows.withColumn("voyage_id", F.xxhash64("voyage_model_id", "ship_id", "start_dt"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("voyage_model_id").parquet(path))
+    rows = cut_lineage(rows, "voyage-rules")
+    for model_id in by_rule:
+        (rows.where(F.col("voyage_model_id") == model_id).drop("voyage_model_id")
+         .write.mode("overwrite").parquet(f"{path}/voyage_model_id={model_id}"))
 
 
 def run_voyage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +259,10 @@ def derive_voyages(spark: SparkSession, points: DataFrame, port_table: DataFrame
     """The earlier voyage job: slow-point voyages with tracks and nearest
     ports, stored as rule 1 of the voyage table (replacing earlier rule-1
     rows); resampled views are registered over the result."""
-    segs = with_ports(voyage_segments(points), port_table, ["ship_id", "start_dt"])
+    keys = ["ship_id", "start_dt"]
+    segs = cut_lineage(voyage_segments(points), "voyage-tracks")
+    ends = with_ports(segs.select(*keys, "origin", "destination"), port_table, keys)
+    segs = segs.join(ends.drop("origin", "destination"), keys)  # the tracks move once, after the ports are known
     path = f"{root}/voyage_segments"
     store_voyages(segs, path, 1)
     stored = spark.read.parquet(path)

@@ -6,6 +6,7 @@ session time zone is pinned to UTC before a job builds its plan.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -18,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # The JVM leaves larger generated methods to its interpreter; Spark splits
+    # stages beyond this size instead, which is about 3x faster on the spatial joins.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -32,35 +35,27 @@ def build_session(master: str = "local[*]", app_name: str = "seatrack", **conf:
     return builder.getOrCreate()
 
 
-# Bytecode size above which the JVM leaves a method to its interpreter. The
-# exact geometry tests fuse into stages whose generated method is larger;
-# capping whole-stage code generation at this size makes Spark split such a
-# stage into separately compiled operators, which the JIT compiles (about 3x
-# faster on the spatial joins).
-JIT_METHOD_LIMIT = "8000"
-
-
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC, as all stored timestamps are UTC, and
-    keep generated code within the size the JIT compiles."""
+    """Pin the session time zone to UTC, as all stored timestamps are UTC."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    if spark.conf.get("spark.sql.codegen.hugeMethodLimit") != JIT_METHOD_LIMIT:
-        spark.conf.set("spark.sql.codegen.hugeMethodLimit", JIT_METHOD_LIMIT)
     return spark
 
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared scratch folder, taken from ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local test session), a fresh folder is made
-    and registered as the checkpoint folder, so checkpoints and written
-    intermediate tables land in the same place.
+    When the setting is absent in a local session, a fresh folder is made and
+    registered as the checkpoint folder, so checkpoints and written
+    intermediate tables land in the same place. On a cluster, where machines
+    share no such folder, that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="seatrack-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -66,8 +66,10 @@ def _header_lines(batches):
         for path in pdf["path"]:
             filesystem, inner = _open(path)
             with filesystem.open_input_stream(inner) as stream:
-                first = stream.read(1 << 16).split(b"\n", 1)[0]
-            headers.append(first.decode("utf-8-sig").rstrip("\r"))
+                first = stream.read(1 << 16)
+                while b"\n" not in first and (more := stream.read(1 << 16)):
+                    first += more
+            headers.append(first.split(b"\n", 1)[0].decode("utf-8-sig").rstrip("\r"))
         yield pd.DataFrame({"path": pdf["path"], "header": headers})
 
 
@@ -114,7 +116,7 @@ def read_feed_folder(spark: SparkSession, folder: str, glob: str = "*.csv", recu
         names = names_for(header)
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
         df = (spark.read.option("header", True).option("enforceSchema", True).option("mode", "PERMISSIVE")
-              .option("emptyValue", EMPTY_MARK).schema(schema).csv(paths))
+              .option("escape", '"').option("emptyValue", EMPTY_MARK).schema(schema).csv(paths))
         rel = F.regexp_replace(_strip_scheme(F.col("_metadata.file_path")), "^" + re.escape(root), "")
         cols = [rel.alias("source_file")]
         for n in names:

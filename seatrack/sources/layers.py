@@ -87,7 +87,7 @@ def load_point_csv(spark: SparkSession, path: str, x: str = "longitude", y: str
     ``y`` (case-insensitive), so ``lon``/``longitude`` style prefixes work.
     Adds ``gid``, a unique row id, and ``geom``, the point.
     """
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = spark.read.option("header", True).option("escape", '"').csv(path)
 
     def find(prefix):
         for c in df.columns:

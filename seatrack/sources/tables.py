@@ -10,6 +10,7 @@ mid-write is rerun and the key check drops what already landed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,14 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return g.select(*keys, *[F.col("_first")[c].alias(c) for c in rest]).select(*df.columns)
 
 
+def without_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose key ``stored`` lacks. Nulls are equal here, so a row with a
+    null in its key is found again like any other."""
+    known = stored.select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys])
+    return rows.join(known, same, "left_anti")
+
+
 def new_rows(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str],
              order: Sequence[str], unique: bool = False) -> DataFrame:
     """Rows of ``batch`` whose key is not stored, one per key (first in ``order``).
@@ -52,23 +61,27 @@ def new_rows(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str],
     fresh = batch if unique else first_per_key(batch, keys, order)
     if stored is None:
         return fresh
-    return fresh.join(stored.select(*keys), list(keys), "left_anti")
+    return without_stored(fresh, stored, keys)
 
 
 def append_new(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],
-               partition_by: Sequence[str] = (), unique: bool = False) -> int:
+               partition_by: Sequence[str] = (), unique: bool = False, cluster_by: Sequence[F.Column] = ()) -> int:
     """Append to the Parquet table at ``path`` only rows whose key it lacks.
 
     One write job: the stored keys are listed when the plan is built, so the
     files this write adds are not read by it. Returns the number of rows
     added (the table's row count after less before, both answered from
     Parquet footers, assuming no other writer at the same time). Running it
-    again with the same batch adds nothing.
+    again with the same batch adds nothing. ``cluster_by`` orders the new rows
+    by range, within the partitions, right before they are written.
     """
     spark = batch.sparkSession
     stored = read_stored(spark, path, batch.schema)
     before = stored.count() if stored is not None else 0
-    writer = new_rows(batch, stored, keys, order, unique).write.mode("append")
+    fresh = new_rows(batch, stored, keys, order, unique)
+    if cluster_by:
+        fresh = fresh.repartitionByRange(*partition_by, *cluster_by).sortWithinPartitions(*partition_by, *cluster_by)
+    writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -81,15 +94,12 @@ def write_trajectories(segments: DataFrame, root: str, table: str = "trajectorie
                        order: Sequence[str] = ("start_dt",)) -> str:
     """Store segments by month under a data-set root, skipping stored keys.
 
-    Rows are clustered by month and a coarse position cell inside each file so
-    that bounds filters skip row groups.
+    Each month's new rows are sorted by position cell as the last step before
+    the write, so that bounds filters skip row groups.
     """
     path = f"{root.rstrip('/')}/{table}"
-    clustered = segments
-    if "min_lon" in segments.columns:
-        clustered = segments.sortWithinPartitions(
-            "year_month", F.floor(F.col("min_lon")), F.floor(F.col("min_lat")))
-    append_new(clustered, path, list(keys), list(order), partition_by=["year_month"])
+    cells = [F.floor(F.col(c)) for c in ("min_lon", "min_lat") if c in segments.columns]
+    append_new(segments, path, list(keys), list(order), partition_by=["year_month"], cluster_by=cells)
     return path
 
 

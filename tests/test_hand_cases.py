@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from seatrack.functions import geometry as G
-from seatrack.functions.text import file_month, snake_case
+from seatrack.functions.text import column_name, file_month
 from seatrack.operators import cleaning, intervals, search, spatial, trajectories, voyages
 
 T = dt.datetime
@@ -43,11 +43,11 @@ def test_file_month(spark):
     assert got == names
 
 
-def test_snake_case_headers():
-    assert snake_case("Speed over ground") == "speed_over_ground"
-    assert snake_case("RateOfTurn") == "rate_of_turn"
-    assert snake_case("Country (AIS)") == "country_ais"
-    assert snake_case("ETA-day") == "eta_day"
+def test_column_names():
+    assert column_name("Speed over ground") == "speed_over_ground"
+    assert column_name("RateOfTurn") == "rate_of_turn"
+    assert column_name("Country (AIS)") == "country_ais"
+    assert column_name("ETA-day") == "eta_day"
 
 
 def test_gap_flags(spark):

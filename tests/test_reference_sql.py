@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from seatrack.plans import analytics, ingest, search, storage, tracks, voyages
+from seatrack.plans import analytics, ingest, reports, search, storage, tracks, voyages
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -63,6 +63,8 @@ CASES = [
     ("nearest_ports", analytics.run_nearest_ports, analytics.NEAREST_PORTS_SQL),
     ("voyage_port_pairs", analytics.run_voyage_port_pairs, analytics.VOYAGE_PORT_PAIRS_SQL),
     ("port_arrivals_by_month", analytics.run_port_arrivals_by_month, analytics.PORT_ARRIVALS_BY_MONTH_SQL),
+    ("vessel_daily_distance", reports.run_vessel_daily_distance, reports.VESSEL_DAILY_DISTANCE_SQL),
+    ("port_dwell_times", reports.run_port_dwell_times, reports.PORT_DWELL_TIMES_SQL),
     ("nautical_features", storage.run_nautical_features, storage.NAUTICAL_FEATURES_SQL),
 ]
 
@@ -93,3 +95,19 @@ def test_table_stats_row_counts(spark, sf_small):
     assert got == dict(rows)
     sizes = [r["total_bytes"] for r in storage.run_table_stats(spark, sf_small).collect()]
     assert sizes == sorted(sizes, reverse=True)
+
+
+def test_voyage_views(spark, sf_small):
+    got = reports.run_voyage_views_sql(spark, sf_small)
+    assert_same_rows(got.drop("status_by_speed", "status_by_report"), reports.VOYAGE_VIEWS_SQL, sf_small)
+    from seatrack.functions.status import status_by_report, status_by_speed
+    status = [f(got["reported"], got["speed_over_ground"]) for f in (status_by_speed, status_by_report)]
+    assert got.where((got["status_by_speed"] != status[0]) | (got["status_by_report"] != status[1])).count() == 0
+
+
+def test_delivery_report_adds_up(spark, sf_small):
+    rows = reports.run_delivery_report(spark, sf_small).collect()
+    kept = {r[0]: r[1] for r in ingest.run_clean_reports(spark, sf_small).groupBy("source_file").count().collect()}
+    assert {r.source_file: r.kept_lines for r in rows if r.kept_lines} == kept
+    assert all(r.lines == r.repeated_lines + r.incomplete_lines + r.unparsable_lines + r.kept_lines for r in rows)
+    assert all((r.first_dt is None) == (r.kept_lines == 0) and (r.month != "Unknown" or not r.kept_lines) for r in rows)
