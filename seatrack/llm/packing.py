@@ -11,11 +11,13 @@ need padding.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,54 +28,60 @@ END_OF_DOCUMENT = 1
 GROUP_BYTES = 6_000_000
 #: Cost of a piece of n tokens: LINEAR * n + QUADRATIC * n * n.
 LINEAR, QUADRATIC = 1.0, 1 / 2048
-#: Words whose ids a worker remembers.
-REMEMBERED = 300_000
 
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
-class WordIds:
-    """Token ids of texts as little-endian 32-bit numbers.
+#: How byte-level tokenizers cut text before they merge: endings, words, numbers, signs, white space.
+BYTE_LEVEL_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+
+
+def _fast_encoding(definition: dict) -> tiktoken.Encoding | None:
+    """The same tokenizer for a faster library, if it is plain byte-level BPE
+    whose ids rise in the order of its merges."""
+    model, cut = definition["model"], definition["pre_tokenizer"] or {}
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if (model["type"], cut.get("type"), cut.get("use_regex", True), cut.get("add_prefix_space")) != ("BPE", "ByteLevel", True, False):
+        return None
+    if definition["normalizer"] or any(model.get(o) for o in options) or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in definition["added_tokens"]):
+        return None
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(merged):
+        return None
+    # A vocabulary writes visible Latin-1 characters for their own bytes, and those from 256 on for the other bytes.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    byte_of = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    special = {t["content"]: t["id"] for t in definition["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in token): rank for token, rank in model["vocab"].items() if token not in special}
+    return tiktoken.Encoding("corpus", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
-    A byte-level tokenizer never joins a character to a space after it. So a
-    text can be cut before each space that follows a character other than
-    white space, and the ids of the parts, which recur, be remembered. Texts
-    with other runs of white space are encoded as a whole.
-    """
+
+class TokenIds:
+    """Token ids of texts as little-endian 32-bit numbers."""
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        kind = str(self.tokenizer.pre_tokenizer)
-        self.by_word = kind.startswith("ByteLevel") and "use_regex=True" in kind and "add_prefix_space=False" in kind and self.tokenizer.normalizer is None
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def of(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            first, *rest = text.split(" ")
-            parts = [first, *map(" ".__add__, rest)]
-            different = set(parts)
-            if not self.by_word or any(p[-1:].isspace() for p in different):
-                yield self.encode([text])[0]
-                continue
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            new = list(different.difference(self.known))
-            self.known.update(zip(new, self.encode(new)))
-            yield b"".join(map(self.known.__getitem__, parts))
+        self.fast = _fast_encoding(json.loads(tokenizer))
+
+    def of(self, text: str) -> bytes:
+        if self.fast:
+            try:
+                return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+            except ValueError:  # millions of spaces in a row are too much for its patterns
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def _pieces(tokenizer) -> Callable[[Iterator], Iterator]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        words = WordIds(tokenizer.value)
+        tokens = TokenIds(tokenizer.value)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             out: dict = {name: [] for name in ("doc_id", "start", "length", "doc_tokens", "ids")}
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.of([t or "" for t in batch.column("text").to_pylist()])):
-                ids += end
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                ids = tokens.of(text or "") + end
                 for start in range(0, len(ids), 4 * SEQUENCE):
                     piece = ids[start:start + 4 * SEQUENCE]
                     for name, value in zip(out, (doc_id, start // 4, len(piece) // 4, len(ids) // 4, piece)):

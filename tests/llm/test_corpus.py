@@ -2,12 +2,15 @@
 small documents made up for the tests."""
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from seatrack.llm import divergence, factorisation, merkle, mixing, near_duplicates, packing, repeated_text, sharding, warc, wrappers
 from seatrack.llm.components import connected_components
@@ -106,8 +109,6 @@ def test_repeated_text_matches_brute_force(docs, rows):
 
 
 def test_packing_round_trip(docs, rows):
-    from tokenizers import Tokenizer
-    import os
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces = packing.pack_documents(docs).collect()
     for doc, text, *_ in rows:
@@ -122,6 +123,18 @@ def test_packing_round_trip(docs, rows):
     assert max(sequences.values()) <= 2048 and len(sequences) == -(-sum(p.length for p in pieces) // 2048)
 
 
+def test_fast_token_ids_equal_the_tokenizers():
+    """The faster library gives the same ids for white space, endings, signs and special tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        tokens = packing.TokenIds(file.read())
+    rng = random.Random(5)
+    parts = ["a", "é", "1", " ", "  ", "\n", "\t", "'s", "'", "!", "<|endoftext|>", "中", "\u3000", "\xa0", "e\u0301", "😀", "'ll", "\r\n", "\x85"]
+    for text in ["", *("".join(rng.choices(parts, k=rng.randrange(1, 12))) for _ in range(3000)), " " * 2_000_000 + "a"]:
+        assert tokens.of(text) == np.array(tokens.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert tokens.fast
+
+
 def test_mix_reaches_targets_and_repeats_itself(docs, rows):
     plan = mixing.mix_plan(docs).collect()
     assert plan_key(plan) == plan_key(mixing.mix_plan(docs.repartition(5)).collect()) and len(plan) == len(rows)
