@@ -177,22 +177,25 @@ def detect_arrivals(traj: DataFrame, status_col: str = "navigational_status",
     return traj.withColumn(out, F.coalesce(speed.isNotNull() & arrived, F.lit(False)))
 
 
+def route_key(vessel: Column, start: Column) -> Column:
+    return F.concat(vessel, F.lit("_"), F.date_format(start, "yyyy-MM-dd HH:mm:ss"))
+
+
 def assign_routes(traj: DataFrame, arrived_col: str = "arrived", key: str = "mmsi",
                   order: list[str] = SEGMENT_ORDER) -> DataFrame:
     """Add ``route_no`` and ``route_key``: consecutive segments of a vessel
     share a route up to and including one that arrives.
 
     ``route_no`` counts the vessel's arriving segments strictly before this
-    one; ``route_key`` is the mmsi (nothing if null), '_' and the start time of
-    the route's first segment.
+    one; ``route_key`` is the mmsi, '_' and the start time of the route's first
+    segment, or null for a null mmsi.
     """
     numbered = sequencing.running_total(traj, [key], order, sequencing.day_bucket(order[0]),
                                         F.col(arrived_col).cast("int"), "route_no")
     starts = (numbered.groupBy(F.col(key).alias("_key"), F.col("route_no").alias("_no"))
               .agg(F.min(order[0]).alias("_route_start")))
     out = numbered.join(starts, F.col(key).eqNullSafe(F.col("_key")) & (F.col("route_no") == F.col("_no")))
-    return out.withColumn("route_key", F.concat(
-        F.coalesce(F.col(key), F.lit("")), F.lit("_"), F.date_format("_route_start", "yyyy-MM-dd HH:mm:ss"))).drop("_key", "_no", "_route_start")
+    return out.withColumn("route_key", route_key(F.col(key), F.col("_route_start"))).drop("_key", "_no", "_route_start")
 
 
 def merge_routes(traj: DataFrame, route_col: str = "route_id", key: str = "mmsi") -> DataFrame:

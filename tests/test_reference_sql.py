@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from seatrack.plans import analytics, ingest, reports, search, storage, tracks, voyages
+from seatrack.plans import analytics, deliveries, ingest, reports, search, storage, tracks, traffic, voyages
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -65,13 +65,16 @@ CASES = [
     ("port_arrivals_by_month", analytics.run_port_arrivals_by_month, analytics.PORT_ARRIVALS_BY_MONTH_SQL),
     ("vessel_daily_distance", reports.run_vessel_daily_distance, reports.VESSEL_DAILY_DISTANCE_SQL),
     ("port_dwell_times", reports.run_port_dwell_times, reports.PORT_DWELL_TIMES_SQL),
+    ("ingest_new_deliveries", deliveries.run_ingest_new_deliveries, tracks.INGEST_REPORTS_TO_TRAJECTORIES_SQL),
+    ("vessel_encounters", traffic.run_vessel_encounters, traffic.VESSEL_ENCOUNTERS_SQL),
+    ("verify_voyages", traffic.run_verify_voyages, traffic.VERIFY_VOYAGES_SQL),
     ("nautical_features", storage.run_nautical_features, storage.NAUTICAL_FEATURES_SQL),
 ]
 
 # Queries that are quick enough to also check on the small copy with nulls,
 # repeated rows and repeated keys.
 SLOW = {"trajectory_distance", "trajectory_intersections", "coastline_distance", "trajectories_in_polygon",
-        "derive_voyages_with_ports", "run_voyage_models", "ingest_reports_to_trajectories"}
+        "derive_voyages_with_ports", "run_voyage_models", "ingest_reports_to_trajectories", "ingest_new_deliveries"}
 
 
 @pytest.mark.parametrize("name,run,sql", CASES, ids=[c[0] for c in CASES])

@@ -3,10 +3,14 @@ deliveries, and text that needs quoting. All rows are made up for the tests."""
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from seatrack.functions.geometry import wkt
 from seatrack.operators.ports import nearest_port
 from seatrack.operators.trajectories import assign_routes
 from seatrack.plans.backfill import backfill_reports
+from seatrack.plans.deliveries import ingest_delivery, stored_segments
 from seatrack.plans.tracks import ingest_trajectories
 from seatrack.plans.voyages import store_voyage_rules
 from seatrack.sources.feeds import read_feed_folder
@@ -32,8 +36,7 @@ def test_a_rule_that_finds_nothing_clears_its_voyages(spark, tmp_path):
 def test_routes_of_an_unknown_vessel(spark):
     day = dt.datetime(2023, 1, 1)
     rows = spark.createDataFrame([(None, k, day + dt.timedelta(days=k), k == 0) for k in range(3)], "mmsi string, id long, start_dt timestamp, arrived boolean")
-    assert sorted((r.id, r.route_key) for r in assign_routes(rows).collect()) == [
-        (0, "_2023-01-01 00:00:00"), (1, "_2023-01-02 00:00:00"), (2, "_2023-01-02 00:00:00")]
+    assert sorted((r.id, r.route_no, r.route_key) for r in assign_routes(rows).collect()) == [(0, 0, None), (1, 1, None), (2, 1, None)]
 
 
 def test_ports_across_the_date_line(spark):
@@ -66,3 +69,27 @@ def test_late_deliveries_equal_one_full_ingest(spark, sf_small, tmp_path):
     ingest_trajectories(spark, early, None, root, min_points=20)
     assert rows(backfill_reports(spark, raw, root, min_points=20)) == whole
     assert rows(backfill_reports(spark, raw, root, min_points=20)) == whole
+
+
+def test_deliveries_in_any_order_equal_one_full_ingest(spark, sf_small, tmp_path, monkeypatch):
+    raw = spark.read.parquet(f"{sf_small}/ais_reports.parquet").limit(3000)
+    raw = raw.withColumn("mmsi", F.when(F.col("mmsi") != raw.first().mmsi, F.col("mmsi"))).cache()  # one vessel without an identity
+    columns = ["mmsi", "start_dt", "end_dt", "coordinates", "missing_data", "arrived", "route_id", "year_month"]
+
+    def rows(df):
+        return sorted(map(repr, df.select(*columns).collect()))
+    whole = rows(ingest_trajectories(spark, raw, None, str(tmp_path / "whole"), min_points=20))
+    root = str(tmp_path / "parts")
+
+    def deliver(part):
+        ingest_delivery(spark, raw.where(F.pmod(F.xxhash64("source_file"), F.lit(3)) == part), root, min_points=20)
+    deliver(2)
+    before = rows(stored_segments(spark, root))
+    with monkeypatch.context() as stopped:  # a delivery that stops before its segments are stored
+        stopped.setattr("seatrack.plans.deliveries._resumed_segments", None)
+        with pytest.raises(TypeError):
+            deliver(0)
+    assert rows(stored_segments(spark, root)) == before
+    for part in (0, 1, 0):
+        deliver(part)
+    assert rows(stored_segments(spark, root)) == whole
