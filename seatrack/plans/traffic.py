@@ -1,5 +1,5 @@
-"""Traffic studies: density per grid cell, meetings at sea, and how far stored
-voyages can be trusted."""
+"""Traffic studies: density per grid cell, meetings at sea, complete voyages from
+port to port, and how far stored voyages can be trusted."""
 
 from __future__ import annotations
 
@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatrack.functions.geometry import EARTH_RADIUS_M, haversine_m, point
-from seatrack.operators import intervals
+from seatrack.operators import intervals, ports, trajectories
 from seatrack.plans import sqlgeom
 from seatrack.plans.analytics import VOYAGE_POINT_COUNTS_SQL
 from seatrack.plans.common import load
+from seatrack.plans.tracks import arrivals_sql, routes_sql
+from seatrack.plans.voyages import nearest_port_sql
+from seatrack.session import cut_lineage, run_folder
 
 
 def line_cells(lines: DataFrame, keys: list[str], line: str, size: float) -> DataFrame:
@@ -145,3 +148,54 @@ WITH s AS (
 SELECT v.voyage_id, v.ship_id, v.voyage_model_id, c.point_count, coalesce(f.other_rules, 0) AS other_rules, coalesce(f.confirmed_seconds, 0) AS confirmed_seconds
 FROM voyages v JOIN ({VOYAGE_POINT_COUNTS_SQL}) c USING (voyage_id) LEFT JOIN f USING (voyage_id)
 """
+
+
+def complete_voyages(traj: DataFrame, ships: DataFrame, port_table: DataFrame) -> DataFrame:
+    """One row per route that ended in an arrival, with its ports and whole track.
+
+    Ports are looked up for the two ends alone, and the tracks join last. A
+    vessel that the register lacks has ship_id 0.
+    """
+    routes = trajectories.assign_routes(trajectories.detect_arrivals(traj)).select(
+        "mmsi", F.col("route_no").cast("long").alias("route_no"), "id", "start_dt", "end_dt", "origin", "destination", "coordinates", "arrived")
+    routes = cut_lineage(routes, "routes")
+    key, order = ["mmsi", "route_no"], F.struct("start_dt", "id")
+    ends = routes.groupBy(*key).agg(
+        F.bool_or("arrived").alias("complete"), F.min("start_dt").alias("start_dt"), F.max_by("end_dt", order).alias("end_dt"),
+        F.min_by("origin", order).alias("origin"), F.max_by("destination", order).alias("destination")).where("complete")
+    ends = cut_lineage(ends.drop("complete"), "route-ends")
+    both = ends.select(*key, F.explode(F.create_map(F.lit("origin"), F.col("origin"), F.lit("destination"), F.col("destination"))).alias("side", "p"))
+    found = ports.nearest_port(both, "p", [*key, "side"], port_table).groupBy(*key).agg(
+        *(F.max(F.when(F.col("side") == side, F.col(c))).alias(c.replace("port", f"{side}_port")) for side in ("origin", "destination") for c in ("port", "port_distance")))
+    tracks = routes.join(ends.select(*key), key).groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("start_dt", "id", "coordinates"))).alias("s"))
+    tracks = tracks.select(*key, F.flatten(F.transform("s", lambda x: x["coordinates"])).alias("ais_data"))
+    return (ends.join(found, key).join(ships.select("mmsi", "ship_id"), "mmsi", "left").join(tracks, key)
+            .select(*key, F.coalesce("ship_id", F.lit(0)).alias("ship_id"), "start_dt", "end_dt", "origin", "destination",
+                    "origin_port", "origin_port_distance", "destination_port", "destination_port_distance", "ais_data"))
+
+
+def run_complete_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete voyages of the stored segments, written as a table of their own.
+    Writing again replaces the table."""
+    found = complete_voyages(*(load(spark, data_dir, name) for name in ("trajectories", "ships", "ports")))
+    path = f"{run_folder(spark, 'voyages')}/complete_voyages"
+    found.write.mode("overwrite").parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
+COMPLETE_VOYAGES_SQL = f"""
+WITH a AS ({arrivals_sql('trajectories', 'navigational_status', '1, 5')}),
+r AS (SELECT * FROM ({routes_sql('a')})),
+v AS (
+  SELECT mmsi, CAST(route_no AS BIGINT) AS route_no, min(start_dt) AS start_dt, arg_max(end_dt, (start_dt, id)) AS end_dt,
+         arg_min(origin, (start_dt, id)) AS origin, arg_max(destination, (start_dt, id)) AS destination,
+         flatten(list(coordinates ORDER BY start_dt, id)) AS ais_data
+  FROM r GROUP BY ALL HAVING bool_or(arrived)
+),
+o AS {nearest_port_sql("v", "mmsi, route_no", "origin", "origin_port")},
+d AS {nearest_port_sql("v", "mmsi, route_no", "destination", "destination_port")}
+SELECT v.mmsi, v.route_no, coalesce(s.ship_id, 0) AS ship_id, v.start_dt, v.end_dt, v.origin, v.destination,
+       o.origin_port, o.origin_port_distance, d.destination_port, d.destination_port_distance, v.ais_data
+FROM v LEFT JOIN ships s ON s.mmsi = v.mmsi LEFT JOIN o ON v.mmsi = o.mmsi AND v.route_no = o.route_no
+LEFT JOIN d ON v.mmsi = d.mmsi AND v.route_no = d.route_no
+"""

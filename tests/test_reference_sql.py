@@ -68,6 +68,7 @@ CASES = [
     ("ingest_new_deliveries", deliveries.run_ingest_new_deliveries, tracks.INGEST_REPORTS_TO_TRAJECTORIES_SQL),
     ("vessel_encounters", traffic.run_vessel_encounters, traffic.VESSEL_ENCOUNTERS_SQL),
     ("verify_voyages", traffic.run_verify_voyages, traffic.VERIFY_VOYAGES_SQL),
+    ("complete_voyages", traffic.run_complete_voyages, traffic.COMPLETE_VOYAGES_SQL),
     ("nautical_features", storage.run_nautical_features, storage.NAUTICAL_FEATURES_SQL),
 ]
 
