@@ -6,6 +6,8 @@ share of each class and word over all its documents that pass the base rules,
 which a minority of odd documents can't bend. A text far from every reference,
 by Jensen-Shannon distance, is not running text and is not kept. Short texts
 have chance histograms, so each distance counts only from a least length on.
+References of other languages say nothing about a text whose own language has
+too few documents for one, so there the base rules decide alone.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 #: Greatest distances to the nearest reference, each with the least length from which it counts.
 CHARACTER_LIMITS = ((0.27, 200), (0.165, 1000))
 WORD_LIMITS = ((0.4, 100),)
-#: Languages with a smaller share of the documents have no reference of their own.
-LEAST_SHARE = 0.01
+#: Sound documents from which on a language has a reference, whatever its share of all documents.
+LEAST_DOCUMENTS = 10
 
 # The commonest words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -98,16 +100,15 @@ def distance(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
     return least
 
 
-def _distances(references: np.ndarray):
+def _distances(languages: frozenset[str], references: np.ndarray):
     schema = pa.schema([*_COUNTS][:-1] + [("character_distance", pa.float64()), ("word_distance", pa.float64())])
 
     def rows_of(batch: dict) -> dict:
         histograms = np.array(batch.pop("histogram"), float)
-        if len(references):
-            batch["character_distance"] = distance(histograms[:, :CLASSES], references[:, :CLASSES])
-            batch["word_distance"] = distance(histograms[:, CLASSES:], references[:, CLASSES:])
-        else:
-            batch["character_distance"] = batch["word_distance"] = np.zeros(len(histograms))
+        judged = np.array([bool(languages) and (lang is None or lang in languages) for lang in batch["lang"]])
+        for column, part in (("character_distance", slice(CLASSES)), ("word_distance", slice(CLASSES, None))):
+            batch[column] = np.zeros(len(histograms))
+            batch[column][judged] = distance(histograms[judged, part], references[:, part]) if judged.any() else 0
         return batch
     return map_batches(schema, rows_of)
 
@@ -117,8 +118,9 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     n_dup_lines, n_repeat_words, base_failed, kept and both distances.
 
     ``docs`` needs doc_id, text and lang. A null text has no words and fails.
-    Rows without a language take no part in the references but are judged like
-    the others. With no reference at all, the base rules decide alone.
+    Rows without a language take no part in the references but are judged by
+    all of them. For a language with under 10 documents that pass the base rules,
+    and with no reference at all, these rules decide alone and distances are 0.
     """
     base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     counts = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -130,11 +132,11 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     medians = [F.percentile_approx(F.col("histogram")[k] / (F.col("n_bytes") if k < CLASSES else F.col("n_words")), 0.5, 1000).alias(f"h{k}")
                for k in range(CLASSES + len(WORDS) + 1)]
     languages = sound.withColumn("n_bytes", n_bytes).groupBy("lang").agg(F.count("*").alias("docs"), *medians)
-    # At most 1 / LEAST_SHARE languages can have that share, so this stays small.
-    common = languages.where(F.col("docs") >= LEAST_SHARE * sound.count()).drop("lang", "docs").collect()
-    references = np.array([list(r) for r in common], float)
+    # One short row per language, so this stays small.
+    known = languages.where(F.col("docs") >= LEAST_DOCUMENTS).drop("docs").collect()
+    references = np.array([list(r)[1:] for r in known], float)
 
-    judged = rows.mapInArrow(_distances(references), counts + ", character_distance double, word_distance double")
+    judged = rows.mapInArrow(_distances(frozenset(r.lang for r in known), references), counts + ", character_distance double, word_distance double")
     far = F.lit(False)
     for column, length, limits in (("character_distance", "word_chars", CHARACTER_LIMITS), ("word_distance", "n_words", WORD_LIMITS)):
         for most, least in limits:

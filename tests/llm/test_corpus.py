@@ -184,6 +184,18 @@ def test_base_measures_and_verdicts(spark, docs, rows):
     assert {r.doc_id for r in divergence.quality_verdicts(made).collect() if not r.kept and not r.base_failed} == {99}
 
 
+@pytest.mark.parametrize("russian, dropped", [(3, set()), (12, {5000})])
+def test_rare_languages_are_not_judged_by_others(spark, russian, dropped):
+    rng = random.Random(6)
+
+    def text(alphabet):
+        return " ".join("".join(rng.choice(alphabet) for _ in range(5)) for _ in range(300))
+    made = [(i, text("aeioustrn"), "en") for i in range(1500)] + [(2000 + i, text("оеаинтсрв"), "ru") for i in range(russian)]
+    made.append((5000, text("ab#$%&12"), "ru"))  # noise made up for the test; only a Russian reference can tell it
+    got = divergence.quality_verdicts(spark.createDataFrame(made, "doc_id long, text string, lang string"))
+    assert {r.doc_id for r in got.where("NOT kept").collect()} == dropped
+
+
 def test_fingerprints_follow_edits(docs, rows):
     got = {r.doc_id: r for r in merkle.neighbour_fingerprints(docs).collect()}
     for k, (doc, text, *_) in enumerate(rows):
