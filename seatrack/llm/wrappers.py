@@ -19,6 +19,7 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -38,11 +39,24 @@ ASIDE = frozenset("nav footer aside form head dialog select button iframe menu".
 ASIDE_WORDS = frozenset((
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies consent disclaimer footer "
     "menu modal nav navbar navigation newsletter notice notices popup promo promoted related share sharing sidebar social sponsor sponsored subscribe").split())
+#: Words that may stand beside those: "comment-list" and "site-footer" are such parts, but "comments-open" and "no-sidebar" tell how a page is set.
+PART_WORDS = frozenset((
+    "area article articles bar block bottom box button buttons container entry form global header icons inner item items link links list main media message "
+    "overlay page panel post posts primary secondary section signup site slot top unit widget widgets wrap wrapper x").split())
+#: Elements that hold a page or its main text, whatever their names say.
+_NEVER_ASIDE = MAIN | {"html", "body"}
 #: Elements that end when a sibling begins, as their end tag may be left out.
 _ENDS_ITSELF = {"p": frozenset("p div ul ol dl table h1 h2 h3 h4 h5 h6 article section header footer nav aside form blockquote pre main".split()),
                 "li": frozenset(("li",)), "tr": frozenset(("tr",)), "td": frozenset(("td", "th", "tr")), "th": frozenset(("td", "th", "tr")), "dd": frozenset(("dd", "dt")), "dt": frozenset(("dd", "dt"))}
 
 
+@lru_cache(1 << 16)
+def names_aside(name: str) -> bool:
+    """Whether a single class, id or role, as a whole, names a part beside the main text."""
+    words = set(filter(None, re.split(r"[^a-z]+", name.lower())))
+    return not ASIDE_WORDS.isdisjoint(words) and words <= ASIDE_WORDS | PART_WORDS
+
+
 def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     """(path, text) of every block of text of a page, in page order.
 
@@ -66,9 +80,8 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         at = tag.end()
         name = (tag[2] or "").lower()
         aside = False
-        if not tag[1] and tag[3]:
-            named = " ".join(filter(None, (x for m in _NAMED.findall(tag[3]) for x in m))).lower()
-            aside = not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", named))
+        if not tag[1] and tag[3] and name not in _NEVER_ASIDE:
+            aside = any(names_aside(x) for m in _NAMED.findall(tag[3]) for x in "".join(m).split())
         if name == "br":
             text.append(" ")
         if not name or name in VOID and name != "hr" or name in INLINE and not aside and not (tag[1] and f"{name}*" in stack[-1:]):

@@ -232,6 +232,13 @@ def test_main_texts(spark):
     assert items[5][0][3] and title[4] and not text[4]  # a repeated item, an optional title, a text that all have
 
 
+def test_class_names_that_only_mention_a_part():
+    for page in ('<body class="single no-sidebar"><p>Text', '<article class="post comments-open"><p>Text', '<main id="menu"><p>Text', '<div class="has-sidebar"><p>Text'):
+        assert [(text, any(name.endswith("*") for name in path)) for path, text in wrappers.blocks(page)] == [("Text", False)]
+    for name in ("comments", "comment-list", "site-footer", "ad_300x250", "box cookie-notice"):
+        assert wrappers.blocks(f'<div class="{name}">Text</div>') == [(("div*",), "Text")]
+
+
 def test_classifier_on_held_out_rows(spark):
     rng = random.Random(4)
     made = [(i, i % 2, words(rng, 80, 300) if i % 2 else " ".join([words(rng, 1)] * 80)) for i in range(600)]
