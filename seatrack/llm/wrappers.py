@@ -7,8 +7,8 @@ optional, and texts become slots. A wrapper is kept as a tree of groups, each
 with its pages and the characters it holds, so two wrappers align like two pages
 do, and a host's pages can be aligned in many tasks and then together.
 
-The wrapper says where a host keeps its main text: in an ``article`` or ``main``
-group or, without those, in the innermost group that holds most of the text.
+The main text is what ``article`` or ``main`` elements hold or, without those,
+all that is not beside it.
 Menus, page headers and footers, sidebars, notices, adverts, forms and comments
 are told by element or by name, wherever they stand.
 """
@@ -153,34 +153,11 @@ def align(a: list, b: list) -> list:
     return [a[0], a[1] + b[1], a[2] + b[2], a[3] or b[3], a[4] or b[4], merged]
 
 
-def main_path(wrapper: list) -> list[str]:
-    """Names of the groups that lead to a host's main text: its first ``article``
-    or ``main`` group or else the innermost that holds most of the text."""
-    def to_main(group: list) -> list[str] | None:
-        if group[0] in MAIN:
-            return [group[0]]
-        inside = (to_main(g) for g in group[5] if not g[0].endswith("*"))
-        return next(([group[0], *path] for path in inside if path), None)
-
-    if path := to_main(wrapper):
-        return path[1:]
-    path = []
-    while True:
-        inside = [g for g in wrapper[5] if not g[0].endswith("*")]
-        largest = max(inside, key=lambda g: g[2], default=None)
-        if largest is None or largest[3] or not largest[5] or 2 * largest[2] < sum(g[2] for g in inside):
-            return path
-        path.append(largest[0])
-        wrapper = largest
-
-
-def page_text(html: str, path: list[str]) -> str:
-    """The main text of a page: the slots that align with the main group of its
-    host's wrapper, and further ``article`` or ``main`` elements. A page that has
-    neither gives all that is not beside the main text."""
+def page_text(html: str) -> str:
+    """The main text of a page: all that is not beside it. If the page has
+    ``article`` or ``main`` elements, only what they hold."""
     page = [(p, t) for p, t in blocks(html) if not any(name.endswith("*") for name in p)]
-    main = [t for p, t in page if path and list(p[:len(path)]) == path or not MAIN.isdisjoint(p)]
-    return "\n\n".join(main or [t for _, t in page])
+    return "\n\n".join(t for _, t in [(p, t) for p, t in page if not MAIN.isdisjoint(p)] or page)
 
 
 _WRAPPER = pa.schema([("host", pa.string()), ("part", pa.int32()), ("wrapper", pa.string())])
@@ -228,15 +205,9 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     return partial.groupBy("host", "part").applyInArrow(_together, kind).groupBy("host").applyInArrow(_together, kind).select("host", "wrapper")
 
 
-def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = [" ".join(main_path(json.loads(w))) for w in batch.column("wrapper").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(paths, pa.string())], ["host", "path"])
-
-
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [page_text(html or "", (path or "").split()) for html, path in zip(batch.column("html").to_pylist(), batch.column("path").to_pylist())]
+        texts = [page_text(html or "") for html in batch.column("html").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -245,9 +216,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     joined by an empty line.
 
     ``pages`` needs page_id, url and html. A null or empty html gives an empty
-    text; pages without a url share one wrapper.
+    text.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
-    paths = host_wrappers(pages).mapInArrow(_paths, "host string, path string")
-    return (pages.withColumn("host", host_of(F.col("url"))).join(paths, "host", "left").select("page_id", "url", "html", "path")
-            .mapInArrow(_texts, "page_id long, url string, text string"))
+    return pages.mapInArrow(_texts, "page_id long, url string, text string")

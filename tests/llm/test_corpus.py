@@ -232,6 +232,11 @@ def test_main_texts(spark):
     assert items[5][0][3] and title[4] and not text[4]  # a repeated item, an optional title, a text that all have
 
 
+def test_text_beside_the_largest_group_stays():
+    assert wrappers.page_text("<body><h1>Title</h1><div><p>a</p><p>b</p></div></body>") == "Title\n\na\n\nb"
+    assert wrappers.page_text("<body><section><p>four</p></section><div><p>sixsix</p></div>") == "four\n\nsixsix"
+
+
 def test_class_names_that_only_mention_a_part():
     for page in ('<body class="single no-sidebar"><p>Text', '<article class="post comments-open"><p>Text', '<main id="menu"><p>Text', '<div class="has-sidebar"><p>Text'):
         assert [(text, any(name.endswith("*") for name in path)) for path, text in wrappers.blocks(page)] == [("Text", False)]
