@@ -3,12 +3,12 @@
 A page is a stream of tags and text slots. The streams of one host are aligned
 one after the other into a wrapper, a regular expression without alternatives:
 equal neighbours become a repeated group, parts that only some pages have become
-optional, and texts become slots. A wrapper is kept as a tree of groups, each
-with its pages and the characters it holds, so two wrappers align like two pages
+optional, and texts that differ become slots. A wrapper is kept as a tree of
+groups, each with its pages and hashes of the texts it holds, so two wrappers align like two pages
 do, and a host's pages can be aligned in many tasks and then together.
 
-The main text is what ``article`` or ``main`` elements hold or, without those,
-all that is not beside it.
+The wrapper tells a host's template from its contents: a text that stays the
+same while the pages differ belongs to the template, also inside an ``article``.
 Menus, page headers and footers, sidebars, notices, adverts, forms and comments
 are told by element or by name, wherever they stand.
 """
@@ -23,6 +23,7 @@ from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +46,11 @@ PART_WORDS = frozenset((
     "overlay page panel post posts primary secondary section signup site slot top unit widget widgets wrap wrapper x").split())
 #: Elements that hold a page or its main text, whatever their names say.
 _NEVER_ASIDE = MAIN | {"html", "body"}
+#: A text belongs to the template if this share of the pages with its group have it, and so many
+#: different pages: two may quote each other, and copies of one page say nothing. Pages can break off, so not all need it.
+TEMPLATE_PERCENT, LEAST_PAGES = 80, 3
+#: Texts that a group of a wrapper holds at most. The rarest go first, so those of a template stay.
+HELD_TEXTS = 1000
 #: Elements that end when a sibling begins, as their end tag may be left out.
 _ENDS_ITSELF = {"p": frozenset("p div ul ol dl table h1 h2 h3 h4 h5 h6 article section header footer nav aside form blockquote pre main".split()),
                 "li": frozenset(("li",)), "tr": frozenset(("tr",)), "td": frozenset(("td", "th", "tr")), "th": frozenset(("td", "th", "tr")), "dd": frozenset(("dd", "dt")), "dt": frozenset(("dd", "dt"))}
@@ -102,11 +108,13 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     return out
 
 
-# A group of a wrapper is [name, pages, characters, repeated, optional, inner groups].
+# A group of a wrapper is [name, pages, texts, repeated, optional, inner groups]. Its texts are
+# {slot: [pages, hashes of up to LEAST_PAGES different pages]}.
 
 def page_wrapper(page: list[tuple[tuple[str, ...], str]]) -> list:
     """The wrapper of a single page."""
-    root = ["", 1, 0, False, False, []]
+    root = ["", 1, {}, False, False, []]
+    seen = zlib.crc32("\n".join(t for p, t in page if not any(name.endswith("*") for name in p)).encode("utf-8", "surrogatepass"))
     opened: list = [root]
     before: tuple = ()
     for path, text in page:
@@ -120,14 +128,27 @@ def page_wrapper(page: list[tuple[tuple[str, ...], str]]) -> list:
             if inner and inner[-1][0] == name:  # an equal neighbour: the group repeats
                 inner[-1][3] = True
             else:
-                inner.append([name, 1, 0, False, False, []])
+                inner.append([name, 1, {}, False, False, []])
             opened.append(inner[-1])
-        for group in opened:
-            group[2] += len(text)
+        if not any(name.endswith("*") for name in path):
+            opened[-1][2][slot(path, text)] = [1, [seen]]
         before = path
     return root
 
 
+def _united(a: dict, b: dict) -> dict:
+    """Texts of two groups. Beyond twice the texts to hold, the rarest are taken
+    off with as much of every other count, which costs a frequent text little."""
+    texts = dict(a)
+    for name, (pages, seen) in b.items():
+        n, before = texts.get(name, (0, []))
+        texts[name] = [n + pages, before if len(before) == LEAST_PAGES else sorted({*before, *seen})[:LEAST_PAGES]]
+    if len(texts) > 2 * HELD_TEXTS:
+        least = sorted((n for n, _ in texts.values()), reverse=True)[HELD_TEXTS]
+        texts = {name: [n - least, seen] for name, (n, seen) in texts.items() if n > least}
+    return texts
+
+
 def align(a: list, b: list) -> list:
     """The wrapper that covers all pages of both. Groups that only one has become
     optional; equal groups are aligned in turn."""
@@ -145,24 +166,37 @@ def align(a: list, b: list) -> list:
     merged: list = []
     for group in inner:  # neighbours that have become equal repeat as well
         if merged and merged[-1][0] == group[0]:
-            pages = max(merged[-1][1], group[1])
             merged[-1] = align(merged[-1], group)
-            merged[-1][1], merged[-1][3] = pages, True
+            merged[-1][3] = True
         else:
             merged.append(group)
-    return [a[0], a[1] + b[1], a[2] + b[2], a[3] or b[3], a[4] or b[4], merged]
+    return [a[0], a[1] + b[1], _united(a[2], b[2]), a[3] or b[3], a[4] or b[4], merged]
+
+
+def slot(path: tuple[str, ...], text: str) -> str:
+    """Names a text at its place in a page."""
+    return xxhash.xxh3_64_hexdigest(f"{' '.join(path)}\n{text}".encode("utf-8", "surrogatepass"))
+
 
+def template_texts(wrapper: list) -> list[str]:
+    """Slots of a wrapper that hold the same text on a host's pages."""
+    pages, texts = wrapper[1], wrapper[2]
+    found = [name for name, (n, seen) in texts.items() if len(seen) >= LEAST_PAGES and 100 * n >= TEMPLATE_PERCENT * pages]
+    return found + [name for group in wrapper[5] for name in template_texts(group)]
 
-def page_text(html: str) -> str:
-    """The main text of a page: all that is not beside it. If the page has
-    ``article`` or ``main`` elements, only what they hold."""
+
+def page_text(html: str, template: frozenset[str] = frozenset()) -> str:
+    """The main text of a page: all that is neither beside the main text nor in
+    the template of its host. If the page has ``article`` or ``main`` elements,
+    only what they hold."""
     page = [(p, t) for p, t in blocks(html) if not any(name.endswith("*") for name in p)]
-    return "\n\n".join(t for _, t in [(p, t) for p, t in page if not MAIN.isdisjoint(p)] or page)
+    main = [(p, t) for p, t in page if not MAIN.isdisjoint(p)] or page
+    return "\n\n".join(t for p, t in main if not template or slot(p, t) not in template)
 
 
 _WRAPPER = pa.schema([("host", pa.string()), ("part", pa.int32()), ("wrapper", pa.string())])
 #: Hosts whose wrappers a task holds before it passes them on.
-_HELD = 20_000
+_HELD = 5_000
 
 
 def _wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,9 +239,15 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     return partial.groupBy("host", "part").applyInArrow(_together, kind).groupBy("host").applyInArrow(_together, kind).select("host", "wrapper")
 
 
+def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        templates = [template_texts(json.loads(w)) for w in batch.column("wrapper").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(templates, pa.list_(pa.string()))], ["host", "template"])
+
+
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [page_text(html or "") for html in batch.column("html").to_pylist()]
+        texts = [page_text(html or "", frozenset(template or ())) for html, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist())]
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -216,7 +256,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
     joined by an empty line.
 
     ``pages`` needs page_id, url and html. A null or empty html gives an empty
-    text.
+    text; pages without a url share one wrapper.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
-    return pages.mapInArrow(_texts, "page_id long, url string, text string")
+    templates = host_wrappers(pages).mapInArrow(_templates, "host string, template array<string>")
+    return (pages.withColumn("host", host_of(F.col("url"))).join(templates, "host", "left").select("page_id", "url", "html", "template")
+            .mapInArrow(_texts, "page_id long, url string, text string"))

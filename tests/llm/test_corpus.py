@@ -237,6 +237,25 @@ def test_text_beside_the_largest_group_stays():
     assert wrappers.page_text("<body><section><p>four</p></section><div><p>sixsix</p></div>") == "four\n\nsixsix"
 
 
+def test_template_texts_are_dropped(spark):
+    page = "<body><article><h1>Title {0}</h1><p>Text {0}</p><div>{1}</div><p>All rights reserved</p></article>"
+    made = [(i, "http://a.example/", page.format(i, "Same box")) for i in range(9)]
+    made.append((9, "http://a.example/", "<body><article><h1>Title 9</h1><p>Text 9"))  # breaks off before the notice
+    made += [(10 + i, "http://copies.example/", page.format(0, "Box")) for i in range(5)]
+    made += [(20 + i, "http://plain.example/", f"<body><h1>Title {i}</h1><div><p>Text {i}</p><p>Notice</p></div>") for i in range(3)]
+    got = {r.page_id: r.text for r in wrappers.main_texts(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Title {i}\n\nText {i}" for i in range(10))
+    assert all(got[10 + i] == "Title 0\n\nText 0\n\nBox\n\nAll rights reserved" for i in range(5))
+    assert all(got[20 + i] == f"Title {i}\n\nText {i}" for i in range(3))
+
+
+def test_frequent_texts_outlast_rare_ones():
+    wrapper = wrappers.page_wrapper(wrappers.blocks("<p>Notice<p>first"))
+    for i in range(3000):
+        wrapper = wrappers.align(wrapper, wrappers.page_wrapper(wrappers.blocks(f"<p>Notice<p>text {i}")))
+    assert wrappers.template_texts(wrapper) == [wrappers.slot(("p",), "Notice")]
+
+
 def test_class_names_that_only_mention_a_part():
     for page in ('<body class="single no-sidebar"><p>Text', '<article class="post comments-open"><p>Text', '<main id="menu"><p>Text', '<div class="has-sidebar"><p>Text'):
         assert [(text, any(name.endswith("*") for name in path)) for path, text in wrappers.blocks(page)] == [("Text", False)]
