@@ -42,22 +42,42 @@ def _record(kind: str | Column, record_id: Column, headers: dict[str, Column], b
     return F.concat(F.concat_ws(_LINE, F.lit("WARC/1.1"), *lines), F.lit(_LINE * 2), block)
 
 
+def _number_equal_rows(pages: DataFrame, counts: DataFrame) -> DataFrame:
+    """``pages`` with a number that tells rows apart that are equal in all columns."""
+    equal = counts.where("n > 1")
+    if equal.isEmpty():
+        return pages.withColumn("number", F.lit(0))
+    keys = equal.select("n", *(F.col(c).alias(f"_{c}") for c in ("digest", "page_id", "url")))
+    same = (F.col("digest") == F.col("_digest")) & F.col("page_id").eqNullSafe(F.col("_page_id")) & F.col("url").eqNullSafe(F.col("_url"))
+    numbered = pages.join(keys, same).groupBy("page_id", "url", "digest", "size", "n").agg(F.first("html").alias("html")).withColumn("number", F.explode(F.expr("sequence(0, int(n) - 1)")))
+    # Further copies are revisits and need no payload, so a large group is cheap to spread over the tasks.
+    numbered = numbered.withColumn("html", F.when((F.col("number") == 0) | (F.col("size") < LEAST_REVISIT_BYTES), F.col("html"))).repartition("digest", "number")
+    return pages.join(keys, same, "left_anti").withColumn("number", F.lit(0)).unionByName(numbered.drop("n"))
+
+
 def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write a response or revisit, a request and a metadata record per page.
+    """Write a response or revisit, a request and a metadata record per row.
 
     ``pages`` needs page_id, url and html. Of pages with equal html of at least
     100 bytes, that with the least page_id is the response and the others
-    revisit it. A null html is an empty payload.
+    revisit it. A null html is an empty payload. Rows without a page_id and rows
+    that repeat one are captures of their own.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.regexp_replace(F.col("url").cast("string"), r"\s", "%20").alias("url"),
                          F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    pages = pages.withColumn("digest", F.sha2("html", 256))
-    firsts = pages.where(F.octet_length("html") >= LEAST_REVISIT_BYTES).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
-    pages = pages.join(cut_lineage(firsts.where("copies > 1").drop("copies"), "copies"), "digest", "left")
-
-    revisit = F.col("page_id") > F.col("first")
-    capture, first = _record_id("capture", F.col("page_id")), _record_id("capture", F.col("first"))
-    size = F.octet_length("html").cast("string")
+    pages = pages.withColumn("digest", F.sha2("html", 256)).withColumn("size", F.octet_length("html"))
+    counts = cut_lineage(pages.groupBy("digest", "size", "page_id", "url").agg(F.count("*").alias("n")), "counts")
+    firsts = counts.where(F.col("size") >= LEAST_REVISIT_BYTES).groupBy("digest").agg(
+        F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "url")).alias("first"), F.sum("n").alias("copies"))
+    pages = _number_equal_rows(pages, counts).join(cut_lineage(firsts.where("copies > 1").drop("copies"), "copies"), "digest", "left")
+
+    def row_id(kind: str, page_id: str = "page_id", number: str = "number", url: str = "url") -> Column:
+        # A url has no white space here, so a space can stand for a missing one.
+        return _record_id(kind, F.col("digest"), F.col(page_id), F.expr(number), F.coalesce(F.col(url), F.lit(" ")))
+
+    capture, first = row_id("capture"), row_id("capture", "first.page_id", "0", "first.url")
+    revisit = F.col("first").isNotNull() & ~(F.col("page_id").eqNullSafe(F.col("first.page_id")) & F.col("url").eqNullSafe(F.col("first.url")) & (F.col("number") == 0))
+    size = F.col("size").cast("string")
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_LINE}Content-Type: text/html; charset=utf-8{_LINE}Content-Length: "), size, F.lit(_LINE * 2))
     stored = _record(F.when(revisit, "revisit").otherwise("response"), capture, {
         "WARC-Target-URI": F.col("url"), "WARC-Date": F.lit(date), "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
@@ -65,10 +85,10 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
         "Content-Type": F.lit("application/http;msgtype=response")}, F.when(revisit, http).otherwise(F.concat(http, F.col("html"))))
     host = F.regexp_extract(F.coalesce("url", F.lit("")), r"^\w+://([^/?#]*)", 1)
     path = F.regexp_extract(F.coalesce("url", F.lit("")), r"^\w+://[^/?#]*([^#]*)", 1)
-    request = _record("request", _record_id("request", F.col("page_id")), {
+    request = _record("request", row_id("request"), {
         "WARC-Target-URI": F.col("url"), "WARC-Date": F.lit(date), "WARC-Concurrent-To": capture, "Content-Type": F.lit("application/http;msgtype=request")},
         F.concat(F.lit("GET "), F.when(path.startswith("/"), path).otherwise(F.concat(F.lit("/"), path)), F.lit(f" HTTP/1.1{_LINE}Host: "), host, F.lit(_LINE * 2)))
-    metadata = _record("metadata", _record_id("metadata", F.col("page_id")), {
+    metadata = _record("metadata", row_id("metadata"), {
         "WARC-Date": F.lit(date), "WARC-Concurrent-To": capture, "Content-Type": F.lit("application/warc-fields")},
         F.concat(F.lit("page-id: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(_LINE)))
     (pages.select(F.explode(F.array(request, stored, metadata)).alias("value")).write
@@ -133,7 +153,7 @@ def archive_round_trip(pages: DataFrame) -> DataFrame:
     """Write pages to archives in the shared folder, read them back and assemble
     them: page_id, url, payload_bytes and payload_digest of the full payload,
     record_type, and refers_to, the page whose response a revisit stands for.
-    Rows that repeat a page_id are one capture."""
+    Every row of ``pages`` comes back as one row."""
     folder = run_folder(pages.sparkSession, "warc")
     write_archives(pages, folder)
     records = cut_lineage(read_archives(pages.sparkSession, folder).drop("payload"), "records")

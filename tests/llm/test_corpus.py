@@ -220,6 +220,16 @@ def test_archives_round_trip(spark):
                    3: row("tiny", "response", None), 4: row("tiny", "response", None), 6: row("", "response", None)}
 
 
+def test_every_page_row_is_archived(spark):
+    page = "<p>" + "same words " * 20
+    made = [(None, "http://a.example/", page), (None, "http://b.example/", "b"), (None, None, None), (None, "", None), (7, "u", "one"), (7, "u", "two"),
+            *[(8, "u", page)] * 3, *[(9, None, "tiny")] * 2]
+    got = warc.archive_round_trip(spark.createDataFrame(made, "page_id long, url string, html string")).collect()
+    assert Counter((r.page_id, r.payload_digest, r.payload_bytes) for r in got) == Counter(
+        (i, hashlib.sha256((html or "").encode()).hexdigest(), len(html or "")) for i, _, html in made)
+    assert Counter((r.record_type, r.refers_to) for r in got if r.payload_bytes == len(page)) == {("response", None): 1, ("revisit", 8): 3}
+
+
 def test_main_texts(spark):
     plain = "<html><head><title>t</title></head><body><header>Site</header><nav><ul><li>a<li>b</ul></nav><div class='cookie-notice'>Cookies</div>" \
             "<div id=content><h1>Title {0}</h1><p>First &amp; <b>bold</b>\n text {0}<p>Second<br>line</div><div class=\"comments\">Nice</div><footer>f</footer></body>"
