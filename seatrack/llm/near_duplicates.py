@@ -67,12 +67,12 @@ def band_keys(minima: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-_MARKS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_sum", pa.int64()), ("set_xor", pa.int64()),
+_MARKS = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("set_sum", pa.int64()), ("set_xor", pa.int64()),
                     ("bands", pa.list_(pa.int64()))])
 
 
 def _marks(batch: dict) -> dict:
-    out = {f.name: [] for f in _MARKS} | {"doc_id": batch["doc_id"]}
+    out = {f.name: [] for f in _MARKS} | {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"]}
     for text in batch["text"]:
         shingles = shingle_set(utf8(text))
         out["n_shingles"].append(len(shingles))
@@ -166,6 +166,26 @@ def _blocks(members: DataFrame) -> DataFrame:
     return placed.select("bucket", "own", "piece", "doc", "component").join(sides, ["bucket", "own", "piece"])
 
 
+def _texts_of_one_document(marks: DataFrame, classes: DataFrame, same_set: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """``classes`` with a node id each, and links between the classes of every
+    doc_id that has several texts, or None if no doc_id has.
+
+    A class is named by its least doc_id. Where that has several texts, a hash
+    of the doc_id and the text tells its classes apart.
+    """
+    marks = marks.where("n_shingles > 0").select("doc_id", *same_set)
+    shape = F.struct(*same_set)
+    several = cut_lineage(marks.groupBy("doc_id").agg(F.min(shape).alias("a"), F.max(shape).alias("b")).where("a != b").select("doc_id"), "several-texts")
+    if several.isEmpty():
+        return classes.withColumn("doc", F.col("first")), None
+    named = several.select(F.col("doc_id").alias("first"), F.lit(True).alias("several"))
+    own = F.xxhash64("first", "text_hash").bitwiseAND(F.lit(2**63 - 1))
+    classes = cut_lineage(classes.join(named, "first", "left").withColumn("doc", F.when(F.col("several"), own).otherwise(F.col("first"))).drop("several"), "classes")
+    nodes = cut_lineage(marks.join(several, "doc_id", "left_semi").join(classes.select(*same_set, "doc"), same_set).select("doc_id", "doc").distinct(), "nodes")
+    least = cut_lineage(nodes.groupBy("doc_id").agg(F.min("doc").alias("dst")), "least-nodes")
+    return classes, nodes.join(least, "doc_id").where("doc != dst").select(F.col("doc").alias("src"), "dst")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -177,16 +197,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     one document, judged by all its texts. Empty input gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL")
-    marks = cut_lineage(docs.mapInArrow(map_batches(_MARKS, _marks), "doc_id long, n_shingles long, set_sum long, set_xor long, bands array<long>"), "minhash")
+    docs = docs.withColumn("text_hash", F.xxhash64("text"))
+    marks = cut_lineage(docs.mapInArrow(map_batches(_MARKS, _marks), "doc_id long, text_hash long, n_shingles long, set_sum long, set_xor long, bands array<long>"), "minhash")
     same_set = ["n_shingles", "set_sum", "set_xor"]
-    classes = cut_lineage(marks.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands")), "copies")
+    classes = cut_lineage(marks.where("n_shingles > 0").groupBy(*same_set).agg(F.min(F.struct("doc_id", "text_hash")).alias("least"), F.first("bands").alias("bands"))
+                          .select(*same_set, F.col("least.doc_id").alias("first"), "least.text_hash", "bands"), "copies")
+    classes, own_links = _texts_of_one_document(marks, classes, same_set)
 
-    rows = classes.select(F.col("first").alias("doc"), F.explode("bands").alias("bucket"))
+    rows = classes.select("doc", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most").drop("most")
     members = cut_lineage(rows.join(cut_lineage(shared, "shared"), "bucket"), "buckets")
 
-    wanted = members.select("doc").distinct()
-    texts = docs.join(wanted, docs["doc_id"] == wanted["doc"]).select("doc", "text")
+    wanted = classes.select("doc", F.col("first").alias("doc_id"), "text_hash").join(members.select("doc").distinct(), "doc", "left_semi")
+    texts = docs.join(wanted, ["doc_id", "text_hash"]).select("doc", "text")
     packed = cut_lineage(texts.mapInArrow(map_batches(_PACKED, _packed), "doc long, minima binary, packed binary").dropDuplicates(["doc"]), "candidates")
 
     def side(name: str) -> DataFrame:
@@ -194,6 +217,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     stars = members.where("doc != least").select(F.col("least").alias("a"), F.col("doc").alias("b")).distinct()
     links = cut_lineage(stars.join(side("a"), "a").join(side("b"), "b").mapInArrow(map_batches(_LINKS, _confirmed), "src long, dst long"), "star-links")
+    if own_links is not None:
+        links = links.unionByName(own_links)
     groups = connected_components(links)
 
     members = members.join(groups, members["doc"] == groups["node"], "left").select("bucket", "doc", F.coalesce("component", "doc").alias("component"))
@@ -202,7 +227,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
-    by_class = classes.join(groups, classes["first"] == groups["node"], "left").select(*same_set, F.coalesce("component", "first").alias("group"))
+    by_class = classes.join(groups, classes["doc"] == groups["node"], "left").select(*same_set, "first", F.coalesce("component", "doc").alias("group"))
+    if own_links is not None:  # the least node need not be the least doc_id then
+        by_class = cut_lineage(by_class, "groups")
+        least = cut_lineage(by_class.groupBy("group").agg(F.min("first").alias("least")), "least-documents")
+        by_class = by_class.join(least, "group").withColumn("group", F.col("least"))
+    by_class = by_class.select(*same_set, "group")
     return (marks.select("doc_id", *same_set).join(by_class, same_set, "left")
             .groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("group", "doc_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))

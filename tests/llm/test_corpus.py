@@ -90,6 +90,14 @@ def test_near_duplicates_match_all_pairs(docs, rows, monkeypatch):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(d for d in want if want[d] == d)
 
 
+def test_all_texts_of_a_document_link_it(spark):
+    rng = random.Random(8)
+    texts = [words(rng, 100) for _ in range(6)]
+    made = [(50, t) for t in texts] + [(60 + i, t + " end") for i, t in enumerate(texts)] + [(7, texts[3] + " stop"), (8, words(rng, 100))]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {7: 7, 8: 8, 50: 7, **{60 + i: 7 for i in range(6)}}
+
+
 def test_repeated_text_matches_brute_force(docs, rows):
     least = repeated_text.LEAST_BYTES
     data = {r[0]: (r[1] or "").encode() for r in rows}
