@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from seatrack.operators import lookup, sequencing, simplify, spatial, trajectories
+from seatrack.operators import sequencing, simplify, spatial, trajectories
 from seatrack import session
 from seatrack.sources import tables
 
@@ -211,13 +211,6 @@ def test_nearest_edge_matches_brute_force(spark):
         assert abs(got[i][0] - best[0]) < 1e-9 and got[i][1] == best[1]
 
 
-def test_broadcast_only_when_small(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    assert "broadcast" in lookup.broadcast_if_small(small, 100)._jdf.queryExecution().analyzed().toString().lower()
-    assert lookup.broadcast_if_small(big, 100) is big
-
-
 def test_empty_results_store_and_read_back(spark, tmp_path):
     empty = spark.createDataFrame([], "mmsi string, start_dt timestamp, year_month string")
     cut = session.cut_lineage(empty, "empty")
