@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatrack.llm.centroids import cluster_vectors
 from seatrack.llm.divergence import quality_verdicts
 from seatrack.llm.factorisation import score_documents
 from seatrack.llm.merkle import neighbour_fingerprints
@@ -13,6 +14,8 @@ from seatrack.llm.near_duplicates import near_duplicate_groups
 from seatrack.llm.packing import pack_documents
 from seatrack.llm.repeated_text import repeated_text_report
 from seatrack.llm.sharding import balanced_shards
+from seatrack.llm.shingle_join import shingle_join_groups
+from seatrack.llm.spelling import spelling_variants
 from seatrack.llm.warc import archive_round_trip
 from seatrack.llm.wrappers import main_texts
 from seatrack.plans.common import load
@@ -72,3 +75,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned quality score for every document."""
     return score_documents(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every usable embedding vector."""
+    return cluster_vectors(load(spark, data_dir, "embeddings"))
+
+
+def spelling_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of the corpus with their usual forms."""
+    return spelling_variants(load(spark, data_dir, "documents")).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents whose shingle sets are 80% alike, for every document."""
+    return shingle_join_groups(load(spark, data_dir, "documents"))
