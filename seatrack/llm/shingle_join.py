@@ -9,12 +9,12 @@ size of the sets, in bands of doubling size.
 
 1. Subsets: sets that share too few subsets with other sets have no partner
    and drop out. In most corpora that leaves only the real copies.
-2. Stars: in each list of sets with an equal subset, all are compared with the most
-   connected one, which joins nearly all of a group of copies.
-3. One-deletion neighbourhoods: lists that still hold several groups are searched
-   in full, but each set chooses which. A segment can count once (equal subsets) or
-   twice (subsets one deletion apart), and a set takes the cheapest choice, by the
-   lengths of the lists, that leaves no partner out.
+2. Stars: each set is compared with the most connected one that it shares subsets
+   with, which joins nearly all of a group of copies.
+3. Lists that still hold several groups are searched, but each set chooses which: the
+   shortest ones that leave no partner out. Where even these are long, the sets add
+   their one-deletion neighbourhoods. A segment can then count once (equal subsets)
+   or twice (subsets one deletion apart), and the cheapest choice is taken again.
 
 Every link is confirmed on the full sets. No list is ever gathered whole: stars are
 joins, and long lists are compared block by block.
@@ -26,6 +26,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +42,11 @@ SHINGLE_WORDS = 5
 #: Least similarity of a link, in per cent of the united sets. The bounds in
 #: ``segment_groups`` (a quarter, a ninth) follow from it.
 LEAST_PERCENT = 80
-#: Rounds of comparing with the most connected set before lists are searched in full.
-STAR_ROUNDS = 2
+#: Rounds of comparing with the most connected set before lists are searched.
+STAR_ROUNDS = 1
+#: Sets whose shortest lists hold more members than this many times their shingles add
+#: their one-deletion neighbourhoods.
+LONG_LISTS = 4
 #: Members of a list that one block holds on average.
 BLOCK = 512
 
@@ -58,10 +62,20 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(mix(both).view(np.int64)[0])
 
 
-def segment_groups(shingles: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """The subsets of a set, once for each band in which it can meet a partner:
-    (band and attempt, differences a partner can have, segment of each shingle,
-    numbers of the non-empty segments, their keys).
+class Split(NamedTuple):
+    """One way a set falls into subsets: the differences a partner can have, the hashed
+    shingles ordered by segment, and the start, number and key of each subset."""
+
+    differences: int
+    salt: np.uint64
+    mixed: np.ndarray
+    starts: np.ndarray
+    numbers: np.ndarray
+    keys: np.ndarray
+
+
+def segment_groups(shingles: np.ndarray) -> Iterator[Split]:
+    """The subsets of a set, once for each band in which it can meet a partner.
 
     A set of n shingles has partners of at most 1.25 n, and two sets of a and b
     differ in at most (a + b) / 9. So it meets larger ones in its own band and the
@@ -75,16 +89,17 @@ def segment_groups(shingles: np.ndarray) -> Iterator[tuple[int, int, np.ndarray,
         if band < 2 or 4 * size > 5 * largest:
             continue
         differences = size // 4 if band == own else (size + largest) // 9
-        segments = -(-5 * (largest // 4 + 1) // 4)
+        segments = -(-9 * (largest // 4 + 1) // 8)
         attempt = 0
         while True:
             salt = np.uint64((band << 8 | attempt) * 0x9E3779B97F4A7C15 & 2**64 - 1)
             mixed = mix(mix(shingles ^ salt))
             segment = (mixed >> np.uint64(33)) % np.uint64(segments)
-            order = np.argsort(segment, kind="stable")
-            numbers, starts = np.unique(segment[order], return_index=True)
-            sums = np.add.reduceat(mixed[order], starts)
-            yield band << 8 | attempt, differences, segment, numbers, subset_key(sums, numbers, salt)
+            order = np.argsort(segment)
+            mixed, segment = mixed[order], segment[order]
+            starts = np.flatnonzero(np.diff(segment, prepend=segment[0] + np.uint64(1)))
+            numbers = segment[starts]
+            yield Split(differences, salt, mixed, starts, numbers, subset_key(np.add.reduceat(mixed, starts), numbers, salt))
             if len(numbers) > differences:
                 break
             attempt += 1
@@ -107,18 +122,34 @@ def _marks(batch: dict) -> dict:
     for doc_id, text_hash, text in zip(batch["doc_id"], batch["text_hash"], batch["text"]):
         shingles = shingle_set(utf8(text))
         set_id = set_hash(shingles) if len(shingles) else None
-        splits = [(max(1, len(keys) - differences), keys) for _, differences, _, _, keys in segment_groups(shingles)]
+        splits = [(max(1, len(s.keys) - s.differences), s.keys) for s in segment_groups(shingles)]
         for part, (need, keys) in enumerate(splits or [(None, None)]):
             for name, value in zip(out, (doc_id, text_hash, len(shingles), set_id, part, need, keys)):
                 out[name].append(value)
     return out
 
 
-_PACKED = pa.schema([("set_id", pa.int64()), ("packed", pa.binary())])
+def sketch(shingles: np.ndarray) -> bytes:
+    """A bit per hash bucket, set if the bucket holds an odd number of shingles. Bits
+    that differ between two sketches never outnumber the differences of the sets."""
+    bits = 2 ** (len(shingles).bit_length() + 1)
+    return np.packbits(np.bincount((mix(shingles) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1 == 1).tobytes()
+
+
+def folded(sketch: bytes, size: int) -> np.ndarray:
+    """A sketch brought to ``size`` bytes: that of the same set with fewer buckets."""
+    found = np.frombuffer(sketch, np.uint8)
+    while len(found) > size:
+        found = found[:len(found) // 2] ^ found[len(found) // 2:]
+    return found
+
+
+_PACKED = pa.schema([("set_id", pa.int64()), ("size", pa.int64()), ("sketch", pa.binary()), ("packed", pa.binary())])
 
 
 def _packed(batch: dict) -> dict:
-    return {"set_id": batch["set_id"], "packed": [zstandard.compress(utf8(t), 3) for t in batch["text"]]}
+    sets = [shingle_set(utf8(t)) for t in batch["text"]]
+    return {"set_id": batch["set_id"], "size": list(map(len, sets)), "sketch": list(map(sketch, sets)), "packed": [zstandard.compress(utf8(t), 3) for t in batch["text"]]}
 
 
 @lru_cache(64)
@@ -126,6 +157,21 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return shingle_set(zstandard.decompress(packed))
 
 
+_PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+
+def _possible(batch: dict) -> dict:
+    """The pairs that sizes and sketches don't rule out."""
+    found: dict = {"a": [], "b": []}
+    for a, b, size_a, size_b, sketch_a, sketch_b in zip(*(batch[c] for c in ("a", "b", "size_a", "size_b", "sketch_a", "sketch_b"))):
+        if 100 * min(size_a, size_b) >= LEAST_PERCENT * max(size_a, size_b):
+            least = min(len(sketch_a), len(sketch_b))
+            if 9 * int(np.bitwise_count(folded(sketch_a, least) ^ folded(sketch_b, least)).sum(dtype=np.int64)) <= size_a + size_b:
+                found["a"].append(a)
+                found["b"].append(b)
+    return found
+
+
 _LINKS = pa.schema([("src", pa.int64()), ("dst", pa.int64())])
 
 
@@ -133,62 +179,83 @@ def _confirmed(batch: dict) -> dict:
     found: dict = {"src": [], "dst": []}
     for a, b, packed_a, packed_b in zip(*(batch[c] for c in ("a", "b", "packed_a", "packed_b"))):
         one, two = _unpacked(packed_a), _unpacked(packed_b)
-        if 100 * min(len(one), len(two)) >= LEAST_PERCENT * max(len(one), len(two)):
-            shared = len(np.intersect1d(one, two, assume_unique=True))
-            if 100 * shared >= LEAST_PERCENT * (len(one) + len(two) - shared):
-                found["src"].append(a)
-                found["dst"].append(b)
+        shared = len(np.intersect1d(one, two, assume_unique=True))
+        if 100 * shared >= LEAST_PERCENT * (len(one) + len(two) - shared):
+            found["src"].append(a)
+            found["dst"].append(b)
     return found
 
 
 def _confirm(pairs: DataFrame, packed: DataFrame, name: str) -> DataFrame:
-    """The pairs (a, b) of set ids whose full sets are alike, as links."""
-    sides = [packed.select(F.col("set_id").alias(side), F.col("packed").alias(f"packed_{side}")) for side in "ab"]
-    return cut_lineage(pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(map_batches(_LINKS, _confirmed), "src long, dst long"), name)
+    """The pairs (a, b) of set ids whose full sets are alike, as links. Texts go only to
+    the pairs that the much smaller sketches leave."""
+    def with_sides(rows: DataFrame, *columns: str) -> DataFrame:
+        for side in "ab":
+            rows = rows.join(packed.select(F.col("set_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+        return rows
+
+    possible = cut_lineage(with_sides(pairs, "size", "sketch").mapInArrow(map_batches(_PAIRS, _possible), "a long, b long"), "possible-pairs")
+    return cut_lineage(with_sides(possible, "packed").mapInArrow(map_batches(_LINKS, _confirmed), "src long, dst long"), name)
+
+
+def _open_members(members: DataFrame, splits: DataFrame) -> DataFrame:
+    """The rows of ``members`` (key, set_id, part, component) that can still lead to
+    links between components: lists that hold several, of sets that are in enough of
+    them. ``length`` is that of the list, ``connected`` the sum over a set's lists."""
+    lists = cut_lineage(members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("length"))
+                        .where("low < high").select("key", "length"), "open-lists")
+    members = cut_lineage(members.select("key", "set_id", "part", "component").join(lists, "key"), "open-members")
+    able = members.groupBy("set_id", "part").agg(F.count("*").alias("open"), F.sum("length").alias("connected")).join(splits, ["set_id", "part"]).where("open >= need")
+    return cut_lineage(members.join(cut_lineage(able, "open-sets"), ["set_id", "part"]), "members")
+
+
+def _stars(members: DataFrame) -> DataFrame:
+    """For each set, the set that is the most connected one in most of its lists."""
+    first = F.max(F.struct("connected", "set_id", "component")).alias("first")
+    firsts = cut_lineage(members.groupBy("key").agg(first).select("key", F.col("first.set_id").alias("a"), F.col("first.component").alias("a_component")), "stars")
+    pairs = members.join(firsts, "key").where("component != a_component").groupBy("set_id", "a").count()
+    return pairs.groupBy(F.col("set_id").alias("b")).agg(F.max(F.struct("count", "a")).alias("most")).select("most.a", "b")
 
 
-def _with_groups(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``members`` with the component of each set under the links found so far."""
+def _regrouped(members: DataFrame, links: DataFrame, splits: DataFrame) -> DataFrame:
+    """The members still open once the components follow from ``links``."""
     groups = connected_components(links)
-    return cut_lineage(members.drop("component").join(groups, members["set_id"] == groups["node"], "left")
-                       .withColumn("component", F.coalesce("component", "set_id")).drop("node"), "members")
+    placed = members.drop("component").join(groups, members["set_id"] == groups["node"], "left").withColumn("component", F.coalesce("component", "set_id"))
+    return _open_members(placed, splits)
 
 
-def _open_lists(members: DataFrame) -> DataFrame:
-    """Keys whose lists hold several components, with their most connected set."""
-    first = F.max(F.struct("connected", "set_id", "component")).alias("first")
-    return (members.groupBy("key").agg(first, F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low < high").select("key", F.col("first.set_id").alias("a"), F.col("first.component").alias("a_component")))
+def _listed_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Candidate pairs from the shortest lists that leave no partner out, and the sets
+    (set_id, component, n_shingles) whose shortest lists are too long for that.
 
+    Partners share ``need`` lists at least, so all but ``need - 1`` have to be searched.
+    """
+    shortest = Window.partitionBy("set_id", "part").orderBy("length", "key")
+    chosen = cut_lineage(members.withColumn("place", F.row_number().over(shortest)).where("place <= open - need + 1")
+                         .select("key", "set_id", "component", "length", "n_shingles"), "lists-chosen")
+    crowded = cut_lineage(chosen.groupBy("set_id", "component", "n_shingles").agg(F.sum("length").alias("cost"))
+                          .where(F.col("cost") > LONG_LISTS * F.col("n_shingles")).drop("cost"), "crowded-sets")
+    other = members.select("key", F.col("set_id").alias("other"), F.col("component").alias("other_component"))
+    pairs = chosen.join(crowded, "set_id", "left_anti").join(other, "key").where("component != other_component")
+    return pairs.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct(), crowded
 
-_SEGMENTS = pa.schema([("set_id", pa.int64()), ("part", pa.int32()), ("take", pa.int32()), ("segment", pa.int32()), ("keys", pa.list_(pa.int64())),
-                       ("sketch", pa.binary())])
+
+_SEGMENTS = pa.schema([("set_id", pa.int64()), ("part", pa.int32()), ("take", pa.int32()), ("segment", pa.int32()), ("keys", pa.list_(pa.int64()))])
 
 
 def _neighbourhoods(batch: dict) -> dict:
     """A row per non-empty segment: the key of its subset, then those of the subset
-    less one shingle each. ``take`` is how much the chosen segments must count.
-
-    ``sketch`` has a bit per hash bucket, set if the bucket holds an odd number of
-    shingles. Bits that differ between two sets never outnumber their differences.
-    """
+    less one shingle each. ``take`` is how much the chosen segments must count."""
     out: dict = {f.name: [] for f in _SEGMENTS}
     for set_id, packed in zip(batch["set_id"], batch["packed"]):
-        shingles = _unpacked(packed)
-        for part, (split, differences, segment, numbers, keys) in enumerate(segment_groups(shingles)):
-            salt = np.uint64(split * 0x9E3779B97F4A7C15 & 2**64 - 1)
-            mixed = mix(mix(shingles ^ salt))
-            bits = 2 ** ((split >> 8) + 2)
-            sketch = np.packbits(np.bincount((mixed & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1 == 1).tobytes()
-            for number, key in zip(numbers, keys):
-                own = mixed[segment == number]
-                less = subset_key(own.sum() - own, np.full(len(own), number), salt) if len(own) > 1 else []
-                for name, value in zip(out, (set_id, part, differences + 1 if len(numbers) > differences else 0, int(number), [key, *less], sketch)):
+        for part, split in enumerate(segment_groups(_unpacked(packed))):
+            for number, key, own in zip(split.numbers, split.keys, np.split(split.mixed, split.starts[1:])):
+                less = subset_key(own.sum() - own, np.full(len(own), number), split.salt) if len(own) > 1 else []
+                for name, value in zip(out, (set_id, part, split.differences + 1 if len(split.numbers) > split.differences else 0, int(number), [key, *less])):
                     out[name].append(value)
     return out
 
 
-_PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 _BLOCK_COLUMNS = ("key", "low", "high")
 
 
@@ -197,30 +264,24 @@ def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     don't rule out. Rows come sorted by list and blocks."""
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     for (_, low, high), members in groupby(rows, itemgetter(0, 1, 2)):
-        found = [(piece, set_id, component, size, np.frombuffer(sketch, np.uint8)) for *_, piece, set_id, component, size, sketch in members]
-        left, right = ([m for m in found if m[0] == piece] for piece in (low, high))
-        if not left or not right:
-            continue
-        ids, components, sizes = (np.array([m[c] for m in right]) for c in (1, 2, 3))
-        sketches = np.array([m[4] for m in right])
-        for _, set_id, component, size, sketch in left:
-            differ = np.bitwise_count(sketches ^ sketch).sum(axis=1, dtype=np.int64)
-            near = (components != component) & (9 * differ <= sizes + size) & ((ids > set_id) | (low != high))
+        pieces, ids, components, sizes, sketches = zip(*(member[3:] for member in members))
+        least = min(map(len, sketches))
+        sketches = np.array([folded(s, least) for s in sketches])
+        pieces, ids, components, sizes = map(np.array, (pieces, ids, components, sizes))
+        right = np.flatnonzero(pieces == high)
+        for i in np.flatnonzero(pieces == low):
+            differ = np.bitwise_count(sketches[right] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+            near = (components[right] != components[i]) & (9 * differ <= sizes[right] + sizes[i]) & ((ids[right] > ids[i]) | (low != high))
             if near.any():
-                other = ids[near]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(other, set_id)), pa.array(np.maximum(other, set_id))], schema=_PAIRS)
+                other = ids[right[near]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(other, ids[i])), pa.array(np.maximum(other, ids[i]))], schema=_PAIRS)
 
 
-def _remaining_pairs(members: DataFrame, splits: DataFrame, packed: DataFrame) -> DataFrame:
-    """Candidate pairs between different components that no star has joined.
-
-    Only sets that share enough subsets with other components can have a partner there.
-    """
-    several = cut_lineage(members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key"), "open-lists")
-    left = members.join(several, "key").groupBy("set_id", "component", "part").count().join(splits, ["set_id", "part"]).where("count >= need")
-    left = cut_lineage(left.select("set_id", "component", "n_shingles").distinct(), "open-sets")
+def _crowded_pairs(left: DataFrame, packed: DataFrame) -> DataFrame:
+    """Candidate pairs among sets (set_id, component, n_shingles) with long lists, from
+    their one-deletion neighbourhoods."""
     segments = cut_lineage(packed.join(left, "set_id", "left_semi").mapInArrow(
-        map_batches(_SEGMENTS, _neighbourhoods), "set_id long, part int, take int, segment int, keys array<long>, sketch binary"), "neighbourhoods")
+        map_batches(_SEGMENTS, _neighbourhoods), "set_id long, part int, take int, segment int, keys array<long>"), "neighbourhoods")
 
     keys = segments.select("set_id", "part", "take", "segment", F.posexplode("keys").alias("deletion", "key"))
     listed = keys.select("key", "set_id").distinct().join(left, "set_id")
@@ -239,9 +300,9 @@ def _remaining_pairs(members: DataFrame, splits: DataFrame, packed: DataFrame) -
     searched = keys.join(chosen, ["set_id", "part", "segment"]).where("deletion <= upto").select("key").distinct().join(lists, "key")
     searched = cut_lineage(searched.withColumn("pieces", F.ceil(F.col("length") / BLOCK).cast("int")), "searched-lists")
 
-    entries = segments.select("set_id", "sketch", F.explode("keys").alias("key")).distinct().join(left, "set_id").join(searched, "key")
+    entries = listed.join(searched, "key").join(packed.select("set_id", "size", "sketch"), "set_id")
     blocks = (entries.withColumn("piece", F.pmod(F.xxhash64("set_id"), "pieces").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-              .select("key", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"), "piece", "set_id", "component", "n_shingles", "sketch"))
+              .select("key", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"), "piece", "set_id", "component", "size", "sketch"))
     return (blocks.repartition(*_BLOCK_COLUMNS).sortWithinPartitions(*_BLOCK_COLUMNS)
             .mapInArrow(_block_pairs, "a long, b long").distinct())
 
@@ -264,29 +325,26 @@ def shingle_join_groups(docs: DataFrame) -> DataFrame:
     whole = marks.where("part = 0").select("doc_id", "text_hash", "n_shingles", "set_id")
 
     rows = marks.select("set_id", "part", F.explode("keys").alias("key"))
-    shared = cut_lineage(rows.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("key"), "shared-subsets")
-    members = cut_lineage(rows.join(shared, "key").distinct(), "sharing-sets")
+    repeated = cut_lineage(rows.groupBy("key").count().where("count > 1").select("key"), "repeated-subsets")
+    members = cut_lineage(rows.join(repeated, "key").distinct().withColumn("component", F.col("set_id")), "sharing-sets")
     splits = marks.where("need IS NOT NULL").select("set_id", "part", "need", "n_shingles").distinct()
-    able = members.groupBy("set_id", "part").count().join(splits, ["set_id", "part"]).where("count >= need").select("set_id", "part")
-    members = cut_lineage(members.join(able, ["set_id", "part"]), "members")
-
-    lengths = cut_lineage(members.groupBy("key").count(), "list-lengths")
-    connected = cut_lineage(members.join(lengths, "key").groupBy("set_id").agg(F.sum("count").alias("connected")), "connected")
-    members = cut_lineage(members.join(connected, "set_id").withColumn("component", F.col("set_id")), "members")
+    members = _open_members(members, splits)
 
-    chosen = cut_lineage(whole.join(connected, "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("of"))
+    chosen = cut_lineage(whole.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("of"))
                          .select("set_id", "of.doc_id", "of.text_hash"), "texts-wanted")
     packed = cut_lineage(docs.join(chosen, ["doc_id", "text_hash"]).dropDuplicates(["set_id"]).select("set_id", "text")
-                         .mapInArrow(map_batches(_PACKED, _packed), "set_id long, packed binary"), "texts")
+                         .mapInArrow(map_batches(_PACKED, _packed), "set_id long, size long, sketch binary, packed binary"), "texts")
 
     same_document = whole.where("set_id IS NOT NULL").groupBy("doc_id").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
     own = whole.join(cut_lineage(same_document, "repeated-documents"), "doc_id").where("set_id > low").select(F.col("set_id").alias("src"), F.col("low").alias("dst"))
     links = cut_lineage(own, "links")
     for _ in range(STAR_ROUNDS):
-        stars = members.join(cut_lineage(_open_lists(members), "stars"), "key").where("component != a_component").select("a", F.col("set_id").alias("b")).distinct()
-        links = links.unionByName(_confirm(stars, packed, "star-links"))
-        members = _with_groups(members, links)
-    links = links.unionByName(_confirm(_remaining_pairs(members, splits, packed), packed, "remaining-links"))
+        links = links.unionByName(_confirm(_stars(members), packed, "star-links"))
+        members = _regrouped(members, links, splits)
+    listed, crowded = _listed_pairs(members)
+    links = links.unionByName(_confirm(listed, packed, "listed-links"))
+    if not crowded.isEmpty():
+        links = links.unionByName(_confirm(_crowded_pairs(crowded, packed), packed, "crowded-links"))
 
     groups = connected_components(links)
     placed = whole.join(groups, whole["set_id"] == groups["node"], "left").select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))

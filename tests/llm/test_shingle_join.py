@@ -43,9 +43,10 @@ def expected(table):
     return sorted((d, max(map(len, s)), groups[d]) for d, s in sets.items())
 
 
-@pytest.mark.parametrize("star_rounds, block", [(2, 512), (0, 8)])
-def test_groups_match_all_pairs(spark, monkeypatch, star_rounds, block):
-    monkeypatch.setattr(shingle_join, "STAR_ROUNDS", star_rounds)  # without stars, lists are searched in full
+@pytest.mark.parametrize("star_rounds, long_lists, block", [(1, 4, 512), (0, 0, 8)])
+def test_groups_match_all_pairs(spark, monkeypatch, star_rounds, long_lists, block):
+    monkeypatch.setattr(shingle_join, "STAR_ROUNDS", star_rounds)  # without stars, and with all lists too long,
+    monkeypatch.setattr(shingle_join, "LONG_LISTS", long_lists)    # every link comes from the neighbourhoods
     monkeypatch.setattr(shingle_join, "BLOCK", block)
     table = rows()
     got = shingle_join.shingle_join_groups(spark.createDataFrame(table, SCHEMA).repartition(3))
@@ -65,5 +66,16 @@ def test_alike_sets_share_a_subset():
             two = np.unique(np.concatenate([one[:same], rng.integers(0, 2**63, int(rng.integers(0, size // 4 + 1)), dtype=np.uint64)]))
             shared = len(np.intersect1d(one, two))
             if 100 * shared >= 80 * (size + len(two) - shared):
-                keys = [{k for *_, found in shingle_join.segment_groups(np.unique(s)) for k in found.tolist()} for s in (one, two)]
+                keys = [{k for split in shingle_join.segment_groups(np.unique(s)) for k in split.keys.tolist()} for s in (one, two)]
                 assert keys[0] & keys[1]
+
+
+def test_sketches_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(4)
+    for _ in range(200):
+        one = rng.integers(0, 2**63, int(rng.integers(4, 300)), dtype=np.uint64)
+        two = np.concatenate([one[int(rng.integers(0, len(one))):], rng.integers(0, 2**63, int(rng.integers(4, 30)), dtype=np.uint64)])
+        sketches = [shingle_join.sketch(np.unique(s)) for s in (one, two)]
+        least = min(map(len, sketches))
+        differ = np.bitwise_count(shingle_join.folded(sketches[0], least) ^ shingle_join.folded(sketches[1], least)).sum(dtype=int)
+        assert differ <= len(np.setxor1d(one, two))
