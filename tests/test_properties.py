@@ -199,12 +199,11 @@ def test_spatial_joins_match_brute_force(spark):
 
 
 def test_nearest_edge_matches_brute_force(spark):
-    lines = _odd_lines(seed=5)
+    lines = _odd_lines(seed=5) + [[(-150.0, -70.0), (-149.0, -70.5)]]   # the last is far from every coast
     coast = [[(9.0, 54.0), (9.5, 54.2), (9.7, 54.9)], [(12.0, 57.0), (12.5, 57.5)], [(10.15, 55.1)]]
-    targets = spatial.explode_edges(_lines_df(spark, coast).withColumnRenamed("id", "area_id"),
-                                    ["area_id"], "coordinates")
+    targets = _lines_df(spark, coast).withColumnRenamed("id", "area_id")
     got = {r["id"]: (r["distance"], r["area_id"])
-           for r in spatial.nearest_edge_distance(_lines_df(spark, lines), targets, start_radius=0.01).collect()}
+           for r in spatial.nearest_edge_distance(_lines_df(spark, lines), targets, finest=0.01).collect()}
     for i, li in enumerate(lines):
         best = min((_seg_dist(p, q, a, b), k) for k, c in enumerate(coast)
                    for p, q in _line_edges(li) for a, b in _line_edges(c))
@@ -218,3 +217,23 @@ def test_empty_results_store_and_read_back(spark, tmp_path):
     path = str(tmp_path / "nothing")
     assert tables.append_new(empty, path, ["mmsi", "start_dt"], ["start_dt"], ["year_month"]) == 0
     assert tables.append_new(empty, path, ["mmsi", "start_dt"], ["start_dt"], ["year_month"]) == 0
+
+
+def test_crowded_cells_and_holes_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "CROWDED_CELL", 4)                     # a harbour: its cell is split twice
+    rnd = random.Random(9)
+    lines = [[(10 + rnd.random() * 0.03, 55 + rnd.random() * 0.03) for _ in range(3)] for _ in range(30)] + _odd_lines(seed=2, n=5)
+    df = _lines_df(spark, lines)
+    got = {(r["left_id"], r["right_id"]) for r in spatial.trajectory_distance(df, 0.0005).collect()}
+    assert got == set(_brute_pairs(lines, 0.0005, other_vessel=True))
+
+    outer, hole = [(9.9, 54.9), (10.3, 54.9), (10.3, 55.3), (9.9, 55.3), (9.9, 54.9)], [(9.99, 54.99), (10.04, 54.99), (10.04, 55.04), (9.99, 55.04), (9.99, 54.99)]
+    area = spark.createDataFrame([(7, [[{"lon": x, "lat": y} for x, y in ring] for ring in (outer, hole)])],
+                                 "area_id long, rings array<array<struct<lon:double,lat:double>>>")
+
+    def inside(x, y):
+        return 9.9 <= x <= 10.3 and 54.9 <= y <= 55.3 and not (9.99 < x < 10.04 and 54.99 < y < 55.04)
+    want = {i for i, line in enumerate(lines) if any(inside(*p) for p in line) or any(
+        _seg_dist(p, q, a, b) == 0 for p, q in _line_edges(line) for ring in (outer, hole) for a, b in _line_edges(ring))}
+    assert {r["id"] for r in spatial.lines_in_polygons(df, area).collect()} == want
+    assert 0 < len(want) < len(lines)
