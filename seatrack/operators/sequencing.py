@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatrack.session import cut_lineage
+
 _B = "_seq_bucket"
 
 
@@ -100,3 +102,23 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
         j = j.withColumns({f"next_{c}": F.col("_seq_n")[c] for c in cols})
         drop += ["_seq_lead", "_seq_n"]
     return j.drop(*drop)
+
+
+def position_in_range(df: DataFrame, key: str, order: Sequence[str], out: str = "k", total: str = "n") -> DataFrame:
+    """Add ``out``, the 0-based position of each row within its key in ``order``, and
+    ``total``, the number of the key's rows, with one shuffle of the rows.
+
+    The rows are ranged by key and order over all partitions, so a key with a huge
+    history spreads over several, and written once in that order. A row's place in
+    its partition plus the key's rows in the partitions before give its position.
+    ``order`` must be a total order within the key for the result to be stable.
+    """
+    place = F.monotonically_increasing_id()  # the partition's number, then the row's number in it
+    ranged = df.repartitionByRange(key, *order).sortWithinPartitions(key, *order).withColumn("_place", place)
+    ranged = cut_lineage(ranged, "ranged-rows").withColumn("_part", F.shiftrightunsigned("_place", 33))
+    parts = ranged.groupBy(key, "_part").agg(F.min("_place").alias("_first"), F.count("*").alias("_count"))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(key, "_part", "_first", F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_before"),
+                         F.sum("_count").over(Window.partitionBy(key)).alias(total))
+    return (_join_on(ranged, parts, [key, "_part"]).withColumn(out, F.col("_before") + F.col("_place") - F.col("_first"))
+            .drop("_place", "_part", "_first", "_before"))

@@ -32,14 +32,11 @@ def segment_points(clean: DataFrame, min_points: int = 500, keep_tail: bool = Fa
     (min_points + 1)``). Without ``keep_tail`` a vessel's last, shorter segment
     is left out."""
     size = min_points + 1
-    numbered = sequencing.position(clean, [key], order, sequencing.hour_bucket(order[0]), out="k")
+    numbered = sequencing.position_in_range(clean, key, order, out="k", total="_n")
     numbered = numbered.withColumn("segment_no", F.floor(F.col("k") / size).cast("long"))
-    if keep_tail:
-        return numbered
-    totals = clean.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    full = (numbered.join(totals, numbered[key].eqNullSafe(totals[key]))
-            .drop(totals[key]))
-    return full.where(F.col("segment_no") < F.floor(F.col("_n") / size)).drop("_n")
+    if not keep_tail:
+        numbered = numbered.where(F.col("segment_no") < F.floor(F.col("_n") / size))
+    return numbered.drop("_n")
 
 
 def _field(name: str):
@@ -230,6 +227,29 @@ def gap_report(points: DataFrame, key: str = "ship_id", day_gap_days: int = 1,
                     F.floor(diff / 1_000_000).cast("long").alias("gap_seconds")))
 
 
+def positions_in_silences(points: DataFrame, least_minutes: int = 30, most_hours: int = 24, step_minutes: int = 5) -> DataFrame:
+    """Positions on the straight line between two consecutive reports of a vessel, at
+    every full ``step_minutes`` of the UTC clock strictly between them.
+
+    Only silences of ``least_minutes`` to ``most_hours`` (both included) are filled;
+    longer ones are missing data. Reports without a valid position are left out first.
+    """
+    minute = 60_000_000
+    valid = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)  # NaN counts as larger
+    n = sequencing.neighbours(points.where(valid).select("mmsi", "timestamp", "ship_id", "latitude", "longitude"), ["mmsi"], ["timestamp", "ship_id"],
+                              sequencing.day_bucket("timestamp"), ["timestamp", "latitude", "longitude"], prev=False)
+    start, end, step = F.unix_micros("timestamp"), F.unix_micros("next_timestamp"), step_minutes * minute
+    n = n.where((end - start).between(least_minutes * minute, most_hours * 60 * minute))
+    n = n.withColumn("_mark", F.explode(F.sequence(F.floor(start / step) + 1, F.ceil(end / step) - 1))).withColumn("_us", F.col("_mark") * step)
+    share = (F.col("_us") - start) / (end - start)
+
+    def between(a: str) -> Column:
+        one, two = F.col(a), F.col(f"next_{a}")
+        return F.greatest(F.least(one, two), F.least(F.greatest(one, two), one + (two - one) * share)).alias(a)
+    return n.select("mmsi", F.timestamp_micros("_us").alias("timestamp"), between("latitude"), between("longitude"),
+                    F.col("timestamp").alias("silence_start"), F.col("next_timestamp").alias("silence_end"))
+
+
 def point_legs(points: DataFrame, key: str = "ship_id") -> DataFrame:
     """One row per consecutive pair of a vessel's points: both times, the
     two-point line and the first point's motion values."""

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatrack.functions.status import MOVING, STATIONARY, UNDER_WAY, VAGUE, status_by_report, status_by_speed
-from seatrack.operators import intervals, ports, voyages
+from seatrack.operators import intervals, ports, trajectories, voyages
 from seatrack.plans.common import load
 from seatrack.session import cut_lineage, run_folder
+from seatrack.sources.tables import read_stored
 
 MODELS = [
     (1, "slow-point voyages: a moving slow report followed by a stop, full track, at least 2 hours and 6 points"),
@@ -127,37 +128,33 @@ def voyage_segments(points: DataFrame, min_hours: float = 2.0, min_points: int =
     return out.where((F.col("duration_seconds") >= int(min_hours * 3600)) & (F.col("count") > min_points))
 
 
-def store_voyages(voyages_df: DataFrame, path: str, model_id: int) -> None:
-    """Replace one rule's rows in the voyage table stored at ``path``
-    (partitioned by rule); other rules' rows stay as they are."""
-    store_voyage_rules({model_id: voyages_df}, path)
-
-
-def store_voyage_rules(by_rule: dict[int, DataFrame], path: str) -> None:
-    """Replace the rows of each given rule in the voyage table at ``path``;
-    rules not given keep their stored rows.
+def store_voyage_rules(by_rule: dict[int, DataFrame], path: str) -> DataFrame:
+    """Replace the rows of each given rule in the voyage table at ``path`` (partitioned
+    by rule) and return the table; rules not given keep their stored rows.
 
     The rules are unioned into one plan and written once, so scans and
-    exchanges they share are computed once. Then each rule's partition is
-    overwritten, also by nothing where the rule no longer finds a voyage.
+    exchanges they share are computed once. Where the table exists already, the
+    partitions of rules that no longer find a voyage are overwritten by nothing.
     """
     rows = None
     for model_id, df in by_rule.items():
         part = df.withColumn("voyage_model_id", F.lit(model_id).cast("int"))
         rows = part if rows is None else rows.unionByName(part)
     rows = rows.withColumn("voyage_id", F.xxhash64("voyage_model_id", "ship_id", "start_dt"))
-    rows = cut_lineage(rows, "voyage-rules")
-    for model_id in by_rule:
-        (rows.where(F.col("voyage_model_id") == model_id).drop("voyage_model_id")
-         .write.mode("overwrite").parquet(f"{path}/voyage_model_id={model_id}"))
+    if read_stored(rows.sparkSession, path) is not None:
+        rows = cut_lineage(rows, "voyage-rules")
+        found = {r["voyage_model_id"] for r in rows.select("voyage_model_id").distinct().collect()}
+        for model_id in by_rule.keys() - found:
+            rows.where("false").drop("voyage_model_id").write.mode("overwrite").parquet(f"{path}/voyage_model_id={model_id}")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("voyage_model_id").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)  # also reads a table without voyages
 
 
 def run_voyage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full voyage records from slow-point voyages, stored as rule 1."""
     segs = voyage_segments(points_with_status(spark, data_dir))
     path = f"{run_folder(spark, 'voyages')}/voyage_segments"
-    store_voyages(segs, path, 1)
-    return spark.read.parquet(path).select(
+    return store_voyage_rules({1: segs}, path).select(
         "ship_id", "start_dt", "end_dt", "origin", "destination", "count", "duration_seconds",
         "ais_data", "ais_timestamps")
 
@@ -226,10 +223,10 @@ def run_models(spark: SparkSession, points: DataFrame, root: str, models: list[i
                   "destination": F.lit(None).cast("struct<lon:double,lat:double>")}),
              4: lambda: voyages.voyages_missing_data(points)}
     path = f"{root}/voyages"
-    store_voyage_rules({m: rules[m]().select(*voyages.VOYAGE_COLUMNS) for m in models}, path)
+    stored = store_voyage_rules({m: rules[m]().select(*voyages.VOYAGE_COLUMNS) for m in models}, path)
     spark.createDataFrame(MODELS, "voyage_model_id int, description string").write.mode("overwrite").parquet(
         f"{root}/voyage_models")
-    return spark.read.parquet(path)
+    return stored
 
 
 def run_run_voyage_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,8 +261,7 @@ def derive_voyages(spark: SparkSession, points: DataFrame, port_table: DataFrame
     ends = with_ports(segs.select(*keys, "origin", "destination"), port_table, keys)
     segs = segs.join(ends.drop("origin", "destination"), keys)  # the tracks move once, after the ports are known
     path = f"{root}/voyage_segments"
-    store_voyages(segs, path, 1)
-    stored = spark.read.parquet(path)
+    stored = store_voyage_rules({1: segs}, path)
     stored.createOrReplaceTempView("voyage_segments")
     for label, minutes in intervals.RESOLUTIONS:
         intervals.resample_voyages(stored, points, [(label, minutes)]).createOrReplaceTempView(f"voyage_resample_{label}")
@@ -304,3 +300,26 @@ FROM v LEFT JOIN o ON v.ship_id = o.ship_id AND v.start_dt = o.start_dt
 LEFT JOIN d ON v.ship_id = d.ship_id AND v.start_dt = d.start_dt
 """
 
+
+def run_estimate_missing_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated positions at every full five minutes of reporting silences of 30
+    minutes to a day, so that tracks can be followed through them."""
+    return trajectories.positions_in_silences(load(spark, data_dir, "positions"))
+
+
+ESTIMATE_MISSING_TRACKS_SQL = """
+WITH n AS (
+  SELECT mmsi, timestamp AS t0, latitude AS y0, longitude AS x0,
+         lead(timestamp) OVER w AS t1, lead(latitude) OVER w AS y1, lead(longitude) OVER w AS x1
+  FROM positions WHERE NOT isnan(latitude) AND NOT isnan(longitude) AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+  WINDOW w AS (PARTITION BY mmsi ORDER BY timestamp, ship_id)
+), m AS (
+  SELECT *, unnest(range(epoch_us(t0) // 300000000 + 1, (epoch_us(t1) + 299999999) // 300000000)) * 300000000 AS us
+  FROM n WHERE epoch_us(t1) - epoch_us(t0) BETWEEN 1800000000 AND 86400000000
+), f AS (SELECT *, (us - epoch_us(t0)) / (epoch_us(t1) - epoch_us(t0)) AS share FROM m)
+SELECT mmsi, make_timestamp(us) AS timestamp,
+       greatest(least(y0, y1), least(greatest(y0, y1), y0 + (y1 - y0) * share)) AS latitude,
+       greatest(least(x0, x1), least(greatest(x0, x1), x0 + (x1 - x0) * share)) AS longitude,
+       t0 AS silence_start, t1 AS silence_end
+FROM f
+"""

@@ -27,8 +27,10 @@ def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -64,21 +66,42 @@ def new_rows(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str],
     return without_stored(fresh, stored, keys)
 
 
+def rows_in_touch(stored: DataFrame, batch: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+    """The part of ``stored`` that can hold keys of ``batch``.
+
+    One small job over the batch's key columns finds which partitions it falls in and
+    the range of every key column. As plain filters these let Spark skip the other
+    partitions, and row groups by their statistics. A key must always fall in the
+    same partition, as a month does that follows from the key or from the line it names.
+    """
+    bounds = [f(k).alias(f"{name}_{i}") for i, k in enumerate(keys) for name, f in (("low", F.min), ("high", F.max), ("null", lambda k: F.bool_or(F.col(k).isNull())))]
+    found = batch.agg(F.collect_set(F.struct(F.lit(0).alias("_"), *partition_by)).alias("partitions"), *bounds).first()
+    for i, key in enumerate(keys):
+        inside = F.col(key).between(F.lit(found[f"low_{i}"]), F.lit(found[f"high_{i}"])) if found[f"low_{i}"] is not None else F.lit(False)
+        stored = stored.where(inside | F.col(key).isNull() if found[f"null_{i}"] else inside)
+    for column in partition_by:
+        values = {row[column] for row in found["partitions"]}
+        among = F.col(column).isin([v for v in values if v is not None])
+        stored = stored.where(among | F.col(column).isNull() if None in values else among)
+    return stored
+
+
 def append_new(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],
                partition_by: Sequence[str] = (), unique: bool = False, cluster_by: Sequence[F.Column] = ()) -> int:
     """Append to the Parquet table at ``path`` only rows whose key it lacks.
 
-    One write job: the stored keys are listed when the plan is built, so the
-    files this write adds are not read by it. Returns the number of rows
-    added (the table's row count after less before, both answered from
-    Parquet footers, assuming no other writer at the same time). Running it
-    again with the same batch adds nothing. ``cluster_by`` orders the new rows
-    by range, within the partitions, right before they are written.
+    Only stored rows that can share a key with the batch are read (see
+    :func:`rows_in_touch`), so a day's batch costs the same however much is stored. The
+    stored keys are listed when the plan is built, so the files this write adds
+    are not read by it. Returns the number of rows added (the table's row count after
+    less before, both answered from Parquet footers, assuming no other writer at the
+    same time). Running it again with the same batch adds nothing. ``cluster_by``
+    orders the new rows by range, within the partitions, right before they are written.
     """
     spark = batch.sparkSession
     stored = read_stored(spark, path, batch.schema)
     before = stored.count() if stored is not None else 0
-    fresh = new_rows(batch, stored, keys, order, unique)
+    fresh = new_rows(batch, rows_in_touch(stored, batch, keys, partition_by) if before else None, keys, order, unique)
     if cluster_by:
         fresh = fresh.repartitionByRange(*partition_by, *cluster_by).sortWithinPartitions(*partition_by, *cluster_by)
     writer = fresh.write.mode("append")

@@ -159,3 +159,15 @@ def test_arrival_rule_on_threshold(spark):
                                "speed_over_ground array<double>")
     got = {r["id"]: r["arrived"] for r in trajectories.detect_arrivals(df).collect()}
     assert got == {1: True, 2: False, 3: False}
+
+
+def test_silences_are_filled_between_the_bounds(spark):
+    at = dt.datetime(2023, 1, 1, 10)
+    rows = [("a", 0, 10.0), ("a", 30, 40.0), ("a", 59, 50.0),              # 30 minutes on marks, then 29 minutes
+            ("b", 2, 0.0), ("b", 2 + 1440, 14.4), ("b", 3 + 2 * 1440, 0.0),  # a day, then a minute more
+            ("c", 0, 1.0), ("c", 20, 99.0), ("c", 40, 3.0), ("c", 41, float("nan"))]
+    points = spark.createDataFrame([(m, at + dt.timedelta(minutes=t), 1, lat, 2.0) for m, t, lat in rows],
+                                   "mmsi string, timestamp timestamp, ship_id long, latitude double, longitude double")
+    got = {(r.mmsi, (r.timestamp - at).seconds // 60 + 1440 * (r.timestamp - at).days): round(r.latitude, 9) for r in trajectories.positions_in_silences(points).collect()}
+    want = {("a", t): 10.0 + t for t in (5, 10, 15, 20, 25)} | {("c", t): 1 + t / 20 for t in range(5, 40, 5)}
+    assert got == want | {("b", t): round((t - 2) / 100, 9) for t in range(5, 1442, 5)}

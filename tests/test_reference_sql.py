@@ -69,6 +69,7 @@ CASES = [
     ("vessel_encounters", traffic.run_vessel_encounters, traffic.VESSEL_ENCOUNTERS_SQL),
     ("verify_voyages", traffic.run_verify_voyages, traffic.VERIFY_VOYAGES_SQL),
     ("complete_voyages", traffic.run_complete_voyages, traffic.COMPLETE_VOYAGES_SQL),
+    ("estimate_missing_tracks", voyages.run_estimate_missing_tracks, voyages.ESTIMATE_MISSING_TRACKS_SQL),
     ("nautical_features", storage.run_nautical_features, storage.NAUTICAL_FEATURES_SQL),
 ]
 

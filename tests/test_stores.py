@@ -14,7 +14,7 @@ from seatrack.plans.deliveries import ingest_delivery, stored_segments
 from seatrack.plans.tracks import ingest_trajectories
 from seatrack.plans.voyages import store_voyage_rules
 from seatrack.sources.feeds import read_feed_folder
-from seatrack.sources.tables import append_new
+from seatrack.sources.tables import append_new, rows_in_touch
 
 POINT = "struct<lon:double,lat:double>"
 
@@ -24,6 +24,20 @@ def test_appending_null_keys_twice_adds_nothing(spark, tmp_path):
     assert [append_new(rows, str(tmp_path / "t"), ["mmsi", "k"], ["k"]) for _ in range(3)] == [3, 0, 0]
 
 
+def test_a_days_batch_reads_only_what_it_can_touch(spark, tmp_path):
+    day = dt.datetime(2023, 1, 1)
+    rows = spark.createDataFrame([(f"v{k % 3}", day + dt.timedelta(days=k), f"2023_{1 + k // 28:02d}") for k in range(168)],
+                                 "mmsi string, start_dt timestamp, year_month string")
+    path = str(tmp_path / "t")
+    rows.write.partitionBy("year_month").parquet(path)
+    batch = rows.where("start_dt = '2023-03-05'")
+    touched = rows_in_touch(spark.read.parquet(path), batch, ["mmsi", "start_dt"], ["year_month"])
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert "2023_03" in plan.split("PartitionFilters:")[1].split("]")[0] and "PushedFilters: [IsNotNull(mmsi), IsNotNull(start_dt), GreaterThanOrEqual(mmsi" in plan
+    assert touched.collect() == batch.select(*touched.columns).collect()
+    assert append_new(batch.unionByName(batch.withColumn("mmsi", F.lit("new"))), path, ["mmsi", "start_dt"], ["mmsi"], ["year_month"]) == 1
+
+
 def test_a_rule_that_finds_nothing_clears_its_voyages(spark, tmp_path):
     day = dt.datetime(2023, 1, 1)
     some = spark.createDataFrame([(1, day)], "ship_id long, start_dt timestamp")
