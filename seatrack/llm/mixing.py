@@ -69,7 +69,8 @@ def _queued(rows: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
 def mix_plan(docs: DataFrame, weights: tuple = WEIGHTS, budget: float = BUDGET, passes: int = PASSES, seed: int = 5) -> DataFrame:
     """How often the mix takes each document: doc_id, source, size, source_size,
     target (its source's), finish (virtual time of the first pass, 1.0 at the
-    time the shares are spent), times and taken (words, repeats counted).
+    time the shares are spent), lap (the time from one pass to the next), times and
+    taken (words, repeats counted).
 
     ``docs`` needs doc_id, text and source. Size is the number of words, 0 for
     null; such documents are never taken. The same input gives the same plan.
@@ -90,13 +91,16 @@ def mix_plan(docs: DataFrame, weights: tuple = WEIGHTS, budget: float = BUDGET,
     stop = split_points(keys, [budget * total], total / 1e5)[0] if total else 0
     times = sum((F.when(key(k) < stop, 1).otherwise(0) for k in range(passes)), F.lit(0))
     return (rows.withColumn("times", F.when(F.col("size") > 0, times).otherwise(0)).withColumn("taken", F.col("times") * F.col("size"))
-            .select("doc_id", "source", "size", "source_size", "target", (key(0) / scale).alias("finish"), "times", "taken"))
+            .select("doc_id", "source", "size", "source_size", "target", (key(0) / scale).alias("finish"),
+                    F.try_divide(F.col("source_size").cast("double"), F.col("weight") * F.col("end")).alias("lap"), "times", "taken"))
 
 
 def mix_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The mix itself: the rows of ``docs`` in the order of their virtual finish
-    times, each as often as the plan takes it. Settings are those of ``mix_plan``."""
-    plan = mix_plan(docs, **settings).where("times > 0").groupBy("doc_id").agg(F.max("times").alias("__times"), F.min("finish").alias("__finish"))
+    """The mix itself: the rows of ``docs``, each as often as the plan takes it and every
+    time at its own virtual finish time, so the shares hold in any part of the mix.
+    Settings are those of ``mix_plan``."""
+    plan = mix_plan(docs, **settings).where("times > 0").groupBy("doc_id").agg(
+        F.max("times").alias("__times"), F.min("finish").alias("__finish"), F.max("lap").alias("__lap"))
     plan = plan.withColumnRenamed("doc_id", "__doc_id")
-    taken = docs.join(plan, docs["doc_id"].eqNullSafe(plan["__doc_id"])).withColumn("__turn", F.explode(F.sequence(F.lit(1), F.col("__times"))))
-    return taken.orderBy("__turn", "__finish").select(*docs.columns)
+    taken = docs.join(plan, docs["doc_id"].eqNullSafe(plan["__doc_id"])).withColumn("__turn", F.explode(F.sequence(F.lit(0), F.col("__times") - 1)))
+    return taken.orderBy(F.col("__finish") + F.col("__turn") * F.col("__lap"), "__doc_id", "__turn", F.xxhash64("text")).select(*(docs[c] for c in docs.columns))

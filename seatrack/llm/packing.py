@@ -154,6 +154,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFr
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bundle = F.pmod(F.xxhash64("doc_id", "start"), F.lit(1 + size // GROUP_BYTES)).cast("int").alias("bundle")
+    # Copies of a document mostly lie in different parts of the input; so they get to different groups.
+    bundle = F.pmod(F.xxhash64("doc_id", "start", F.spark_partition_id()), F.lit(1 + size // GROUP_BYTES)).cast("int").alias("bundle")
     return docs.mapInArrow(_pieces(tokenizer), PIECE).select(bundle, "*").groupBy("bundle").applyInArrow(
         _pack, PIECE + ", sequence_id long, offset long")

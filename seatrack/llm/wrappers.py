@@ -28,7 +28,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
-_TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>")
+# A quote opens a value only after an equals sign. A tag that never closes ends where the next one
+# begins, so no stretch of a page is read twice.
+_TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^<>])*+)(?:>|(?=<)|\Z)|<[!?][^>]*+(?:>|\Z)")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 #: Elements inside a line of text; they neither end a block nor form a group.
@@ -51,6 +53,9 @@ _NEVER_ASIDE = MAIN | {"html", "body"}
 TEMPLATE_PERCENT, LEAST_PAGES = 80, 3
 #: Texts that a group of a wrapper holds at most. The rarest go first, so those of a template stay.
 HELD_TEXTS = 1000
+#: Elements nested deeper than this count as siblings, as they do in browsers.
+DEEPEST = 512
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Elements that end when a sibling begins, as their end tag may be left out.
 _ENDS_ITSELF = {"p": frozenset("p div ul ol dl table h1 h2 h3 h4 h5 h6 article section header footer nav aside form blockquote pre main".split()),
                 "li": frozenset(("li",)), "tr": frozenset(("tr",)), "td": frozenset(("td", "th", "tr")), "th": frozenset(("td", "th", "tr")), "dd": frozenset(("dd", "dt")), "dt": frozenset(("dd", "dt"))}
@@ -101,6 +106,7 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         elif name not in VOID:
             while stack and name in _ENDS_ITSELF.get(stack[-1].rstrip("*"), ()):
                 stack.pop()
+            del stack[DEEPEST - 1:]
             page_header = name == "header" and not any(s.rstrip("*") in MAIN for s in stack)
             stack.append(name + "*" if aside or name in ASIDE or page_header else name)
     text.append(html[at:])
@@ -188,10 +194,21 @@ def template_texts(wrapper: list) -> list[str]:
 def page_text(html: str, template: frozenset[str] = frozenset()) -> str:
     """The main text of a page: all that is neither beside the main text nor in
     the template of its host. If the page has ``article`` or ``main`` elements,
-    only what they hold."""
+    only what they hold. A heading that all pages share stays if the text below it
+    does, as "Ingredients" does in a recipe."""
     page = [(p, t) for p, t in blocks(html) if not any(name.endswith("*") for name in p)]
     main = [(p, t) for p, t in page if not MAIN.isdisjoint(p)] or page
-    return "\n\n".join(t for p, t in main if not template or slot(p, t) not in template)
+    kept: list[str] = []
+    below = False
+    for path, text in reversed(main):
+        heading = bool(path) and path[-1] in HEADINGS
+        if not template or slot(path, text) not in template:
+            below = True
+        elif not heading or not below:
+            below = False
+            continue
+        kept.append(text)
+    return "\n\n".join(reversed(kept))
 
 
 _WRAPPER = pa.schema([("host", pa.string()), ("part", pa.int32()), ("wrapper", pa.string())])

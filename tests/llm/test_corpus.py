@@ -308,3 +308,39 @@ def test_empty_tables(spark, empty):
                   divergence.quality_verdicts(empty), merkle.neighbour_fingerprints(empty), warc.archive_round_trip(pages), wrappers.main_texts(pages),
                   factorisation.score_documents(empty, labels), sharding.balanced_shards(empty.select("doc_id", "n_chars"), 4, "n_chars", "doc_id", "doc_id")):
         assert found.count() == 0
+
+
+def test_shares_hold_halfway_through_the_mix(spark):
+    made = [(n, "w " * 10, "a" if n < 100 else "b" if n < 1000 else "c") for n in range(2000)]  # a is small, but weighs most: it comes twice
+    mix = mixing.mix_documents(spark.createDataFrame(made, "doc_id long, text string, source string")).collect()
+    share = [sum(r.source == "a" for r in part) / len(part) for part in (mix[:len(mix) // 8], mix)]
+    assert share[0] > share[1] > 0
+    early = [r.doc_id for r in mix[:len(mix) // 8] if r.source == "a"]
+    assert len(early) > len(set(early)) > 0                                                     # second passes begin before others' first ones end
+
+
+def test_equal_texts_share_a_shard(spark):
+    made = [(n, 50 + n % 7, n // 9) for n in range(3000)]
+    placed = sharding.balanced_shards(spark.createDataFrame(made, "id long, size long, kind long"), 16, "size", "kind", "id").collect()
+    assert len({(r.kind, r.shard) for r in placed}) == len({r.kind for r in placed})
+
+
+def test_copies_are_packed_apart(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_BYTES", 2000)
+    made = [(n, f"some words of document {n}") for n in range(200)]
+    groups: dict = {}
+    for r in packing.pack_documents(spark.createDataFrame(made + made, "doc_id long, text string")).collect():
+        groups.setdefault(r.doc_id, set()).add(r.sequence_id >> 32)
+    assert sum(len(g) > 1 for g in groups.values()) > 100
+
+
+def test_broken_tags_are_read_once_and_lose_no_text():
+    for unit in ("<a ", "<div>x", "<p title=\"", "<!", "<i x='"):
+        wrappers.blocks(unit * 100_000)                                                         # takes minutes if any stretch is read again and again
+    assert wrappers.page_text("<p><a href=/x don't>one</a></p><p title=\"5\" tall\">two</p><p>it's</p>") == "one\n\ntwo\n\nit's"
+
+
+def test_headings_above_own_text_stay(spark):
+    made = [(n, "http://a.b/c", f"<article><h1>Soup {n}</h1><h2>Method</h2><p>Boil {n}.</p><h2>Notice</h2><p>All rights reserved.</p></article>") for n in range(5)]
+    got = {r.page_id: r.text for r in wrappers.main_texts(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
+    assert got == {n: f"Soup {n}\n\nMethod\n\nBoil {n}." for n in range(5)}
