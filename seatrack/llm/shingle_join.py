@@ -326,7 +326,8 @@ def shingle_join_groups(docs: DataFrame) -> DataFrame:
 
     rows = marks.select("set_id", "part", F.explode("keys").alias("key"))
     repeated = cut_lineage(rows.groupBy("key").count().where("count > 1").select("key"), "repeated-subsets")
-    members = cut_lineage(rows.join(repeated, "key").distinct().withColumn("component", F.col("set_id")), "sharing-sets")
+    # The list of repeated subsets grows with the corpus, so it is never broadcast.
+    members = cut_lineage(rows.join(repeated.hint("merge"), "key").distinct().withColumn("component", F.col("set_id")), "sharing-sets")
     splits = marks.where("need IS NOT NULL").select("set_id", "part", "need", "n_shingles").distinct()
     members = _open_members(members, splits)
 
