@@ -104,6 +104,21 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
     return j.drop(*drop)
 
 
+def last_known(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, cols: Sequence[str]) -> DataFrame:
+    """Add ``last_<c>`` for each column in ``cols``: its last non-null value in the rows
+    before this one within its key, null if there is none."""
+    keys, order = list(keys), list(order)
+    b = df.withColumn(_B, bucket)
+    rank = F.struct(*order)
+    ends = b.groupBy(*keys, _B).agg(*(F.max_by(c, F.when(F.col(c).isNotNull(), rank)).alias(c) for c in cols))
+    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*keys, _B, *(F.last(c, ignorenulls=True).over(earlier).alias(f"_seq_{c}") for c in cols))
+    local = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    b = b.withColumns({f"last_{c}": F.last(c, ignorenulls=True).over(local) for c in cols})
+    j = _join_on(b, carried, [*keys, _B])
+    return j.withColumns({f"last_{c}": F.coalesce(f"last_{c}", f"_seq_{c}") for c in cols}).drop(_B, *(f"_seq_{c}" for c in cols))
+
+
 def position_in_range(df: DataFrame, key: str, order: Sequence[str], out: str = "k", total: str = "n") -> DataFrame:
     """Add ``out``, the 0-based position of each row within its key in ``order``, and
     ``total``, the number of the key's rows, with one shuffle of the rows.

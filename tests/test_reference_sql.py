@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from seatrack.plans import analytics, deliveries, ingest, reports, search, storage, tracks, traffic, voyages
+from seatrack.plans import analytics, deliveries, identities, ingest, reports, search, storage, stores, tracks, traffic, voyages, zones
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -70,6 +70,10 @@ CASES = [
     ("verify_voyages", traffic.run_verify_voyages, traffic.VERIFY_VOYAGES_SQL),
     ("complete_voyages", traffic.run_complete_voyages, traffic.COMPLETE_VOYAGES_SQL),
     ("estimate_missing_tracks", voyages.run_estimate_missing_tracks, voyages.ESTIMATE_MISSING_TRACKS_SQL),
+    ("migrate_point_store", stores.run_migrate_point_store, stores.MIGRATE_POINT_STORE_SQL),
+    ("arrange_store_by_area", stores.run_arrange_store_by_area, stores.ARRANGE_STORE_BY_AREA_SQL),
+    ("vessel_history", identities.run_vessel_history, identities.VESSEL_HISTORY_SQL),
+    ("zone_visits", zones.run_zone_visits, zones.ZONE_VISITS_SQL),
     ("nautical_features", storage.run_nautical_features, storage.NAUTICAL_FEATURES_SQL),
 ]
 
