@@ -3,9 +3,9 @@
 A page is a stream of tags and text slots. The streams of one host are aligned
 one after the other into a wrapper, a regular expression without alternatives:
 equal neighbours become a repeated group, parts that only some pages have become
-optional, and texts that differ become slots. A wrapper is kept as a tree of
-groups, each with its pages and hashes of the texts it holds, so two wrappers align like two pages
-do, and a host's pages can be aligned in many tasks and then together.
+optional, and texts become slots. A wrapper is kept as a tree of groups, each with
+its number of pages, so two wrappers align like two pages do, and a host's pages can be
+aligned in many tasks and then together. Spark counts the texts of every slot.
 
 The wrapper tells a host's template from its contents: a text that stays the
 same while the pages differ belongs to the template, also inside an ``article``.
@@ -51,8 +51,6 @@ _NEVER_ASIDE = MAIN | {"html", "body"}
 #: A text belongs to the template if this share of the pages with its group have it, and so many
 #: different pages: two may quote each other, and copies of one page say nothing. Pages can break off, so not all need it.
 TEMPLATE_PERCENT, LEAST_PAGES = 80, 3
-#: Texts that a group of a wrapper holds at most. The rarest go first, so those of a template stay.
-HELD_TEXTS = 1000
 #: Elements nested deeper than this count as siblings, as they do in browsers.
 DEEPEST = 512
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
@@ -114,95 +112,87 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     return out
 
 
-# A group of a wrapper is [name, pages, texts, repeated, optional, inner groups]. Its texts are
-# {slot: [pages, hashes of up to LEAST_PAGES different pages]}.
+# A group of a wrapper is [name, pages, repeated, optional, inner groups].
 
 def page_wrapper(page: list[tuple[tuple[str, ...], str]]) -> list:
     """The wrapper of a single page."""
-    root = ["", 1, {}, False, False, []]
-    seen = zlib.crc32("\n".join(t for p, t in page if not any(name.endswith("*") for name in p)).encode("utf-8", "surrogatepass"))
+    root = ["", 1, False, False, []]
     opened: list = [root]
     before: tuple = ()
-    for path, text in page:
+    for path, _ in page:
         same = 0
         while same < min(len(path), len(before)) and path[same] == before[same]:
             same += 1
         same = min(same, len(path) - 1) if path and path == before else same
         del opened[same + 1:]
         for name in path[same:]:
-            inner = opened[-1][5]
+            inner = opened[-1][4]
             if inner and inner[-1][0] == name:  # an equal neighbour: the group repeats
-                inner[-1][3] = True
+                inner[-1][2] = True
             else:
-                inner.append([name, 1, {}, False, False, []])
+                inner.append([name, 1, False, False, []])
             opened.append(inner[-1])
-        if not any(name.endswith("*") for name in path):
-            opened[-1][2][slot(path, text)] = [1, [seen]]
         before = path
     return root
 
 
-def _united(a: dict, b: dict) -> dict:
-    """Texts of two groups. Beyond twice the texts to hold, the rarest are taken
-    off with as much of every other count, which costs a frequent text little."""
-    texts = dict(a)
-    for name, (pages, seen) in b.items():
-        n, before = texts.get(name, (0, []))
-        texts[name] = [n + pages, before if len(before) == LEAST_PAGES else sorted({*before, *seen})[:LEAST_PAGES]]
-    if len(texts) > 2 * HELD_TEXTS:
-        least = sorted((n for n, _ in texts.values()), reverse=True)[HELD_TEXTS]
-        texts = {name: [n - least, seen] for name, (n, seen) in texts.items() if n > least}
-    return texts
-
-
 def align(a: list, b: list) -> list:
     """The wrapper that covers all pages of both. Groups that only one has become
     optional; equal groups are aligned in turn."""
     inner, at = [], 0
-    for group in a[5]:
-        names = [g[0] for g in b[5][at:]]
+    for group in a[4]:
+        names = [g[0] for g in b[4][at:]]
         if group[0] in names:
             found = at + names.index(group[0])
-            inner += [[*g[:4], True, g[5]] for g in b[5][at:found]]
-            inner.append(align(group, b[5][found]))
+            inner += [[*g[:3], True, g[4]] for g in b[4][at:found]]
+            inner.append(align(group, b[4][found]))
             at = found + 1
         else:
-            inner.append([*group[:4], True, group[5]])
-    inner += [[*g[:4], True, g[5]] for g in b[5][at:]]
+            inner.append([*group[:3], True, group[4]])
+    inner += [[*g[:3], True, g[4]] for g in b[4][at:]]
     merged: list = []
     for group in inner:  # neighbours that have become equal repeat as well
         if merged and merged[-1][0] == group[0]:
             merged[-1] = align(merged[-1], group)
-            merged[-1][3] = True
+            merged[-1][2] = True
         else:
             merged.append(group)
-    return [a[0], a[1] + b[1], _united(a[2], b[2]), a[3] or b[3], a[4] or b[4], merged]
+    return [a[0], a[1] + b[1], a[2] or b[2], a[3] or b[3], merged]
+
+
+def place(*parts: str) -> int:
+    """Names a group by its path, or a text at its place in a page by path and text."""
+    return int.from_bytes(xxhash.xxh3_64_digest("\n".join(parts).encode("utf-8", "surrogatepass")), "big", signed=True)
+
+
+def group_pages(wrapper: list, above: tuple[str, ...] = ()) -> dict[int, int]:
+    """Pages per group of a wrapper. Of groups with the same path, that on most pages counts."""
+    pages: dict[int, int] = {place(" ".join(above)): wrapper[1]}
+    for group in wrapper[4]:
+        for name, n in group_pages(group, (*above, group[0])).items():
+            pages[name] = max(n, pages.get(name, 0))
+    return pages
 
 
-def slot(path: tuple[str, ...], text: str) -> str:
-    """Names a text at its place in a page."""
-    return xxhash.xxh3_64_hexdigest(f"{' '.join(path)}\n{text}".encode("utf-8", "surrogatepass"))
+def beside(path: tuple[str, ...]) -> bool:
+    """Whether a block is in a part beside the main text."""
+    return any(name.endswith("*") for name in path)
 
 
-def template_texts(wrapper: list) -> list[str]:
-    """Slots of a wrapper that hold the same text on a host's pages."""
-    pages, texts = wrapper[1], wrapper[2]
-    found = [name for name, (n, seen) in texts.items() if len(seen) >= LEAST_PAGES and 100 * n >= TEMPLATE_PERCENT * pages]
-    return found + [name for group in wrapper[5] for name in template_texts(group)]
+def main_blocks(html: str) -> list[tuple[int, bool, str]]:
+    """(place, whether it is a heading, text) of each block that may be main text. If
+    the page has ``article`` or ``main`` elements, these are only what they hold."""
+    page = [(p, t) for p, t in blocks(html) if not beside(p)]
+    return [(place(" ".join(p), t), bool(p) and p[-1] in HEADINGS, t) for p, t in [b for b in page if not MAIN.isdisjoint(b[0])] or page]
 
 
-def page_text(html: str, template: frozenset[str] = frozenset()) -> str:
-    """The main text of a page: all that is neither beside the main text nor in
-    the template of its host. If the page has ``article`` or ``main`` elements,
-    only what they hold. A heading that all pages share stays if the text below it
-    does, as "Ingredients" does in a recipe."""
-    page = [(p, t) for p, t in blocks(html) if not any(name.endswith("*") for name in p)]
-    main = [(p, t) for p, t in page if not MAIN.isdisjoint(p)] or page
+def without_template(page: list[tuple[int, bool, str]], template: frozenset[int]) -> str:
+    """The blocks that are not in the template of the page's host. A heading that all
+    pages share stays if the text below it does, as "Ingredients" does in a recipe."""
     kept: list[str] = []
     below = False
-    for path, text in reversed(main):
-        heading = bool(path) and path[-1] in HEADINGS
-        if not template or slot(path, text) not in template:
+    for name, heading, text in reversed(page):
+        if name not in template:
             below = True
         elif not heading or not below:
             below = False
@@ -211,6 +201,11 @@ def page_text(html: str, template: frozenset[str] = frozenset()) -> str:
     return "\n\n".join(reversed(kept))
 
 
+def page_text(html: str, template: frozenset[int] = frozenset()) -> str:
+    """The main text of a page, given the places of its host's template texts."""
+    return without_template(main_blocks(html), template)
+
+
 _WRAPPER = pa.schema([("host", pa.string()), ("part", pa.int32()), ("wrapper", pa.string())])
 #: Hosts whose wrappers a task holds before it passes them on.
 _HELD = 5_000
@@ -256,16 +251,56 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     return partial.groupBy("host", "part").applyInArrow(_together, kind).groupBy("host").applyInArrow(_together, kind).select("host", "wrapper")
 
 
-def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _group_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [(host, group, n) for host, w in zip(batch.column("host").to_pylist(), batch.column("wrapper").to_pylist()) for group, n in group_pages(json.loads(w)).items()]
+        yield pa.RecordBatch.from_pylist([{"host": h, "group": g, "pages": n} for h, g, n in rows], pa.schema([("host", pa.string()), ("group", pa.int64()), ("pages", pa.int64())]))
+
+
+def _text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each different text of each page: its group, its place and a hash of the page's texts."""
+    for batch in batches:
+        hosts, groups, places, pages = [], [], [], []
+        for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+            page = [(p, t) for p, t in blocks(html or "") if not beside(p)]
+            found = {place(" ".join(p), t): place(" ".join(p)) for p, t in page}
+            hosts += [host] * len(found)
+            groups += found.values()
+            places += found
+            pages += [zlib.crc32("\n".join(t for _, t in page).encode("utf-8", "surrogatepass"))] * len(found)
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), *(pa.array(c, pa.int64()) for c in (groups, places, pages))], ["host", "group", "place", "page"])
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """One row per host that has template texts: host and ``template``, their places.
+
+    ``pages`` needs url and html. Every text is counted, however many a host has; the
+    host's wrapper tells how many pages have the group that a text is in.
+    """
+    rows = pages.select(host_of(F.col("url")).alias("host"), F.col("html").cast("string").alias("html"))
+    counts = rows.mapInArrow(_text_rows, "host string, group long, place long, page long")
+    counts = counts.groupBy("host", "group", "place", "page").agg(F.count("*").alias("n"))
+    counts = counts.groupBy("host", "group", "place").agg(F.sum("n").alias("n"), F.count("*").alias("different")).where(F.col("different") >= LEAST_PAGES)
+    groups = host_wrappers(pages).mapInArrow(_group_rows, "host string, group long, pages long")
+    fixed = counts.join(groups, ["host", "group"]).where(100 * F.col("n") >= TEMPLATE_PERCENT * F.col("pages"))
+    return fixed.groupBy("host").agg(F.collect_list("place").alias("template"))
+
+
+_BLOCKS = "page_id long, url string, host string, places array<long>, headings array<boolean>, texts array<string>"
+
+
+def _page_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        templates = [template_texts(json.loads(w)) for w in batch.column("wrapper").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(templates, pa.list_(pa.string()))], ["host", "template"])
+        pages = [main_blocks(html or "") for html in batch.column("html").to_pylist()]
+        lists = [pa.array([[b[k] for b in page] for page in pages], pa.list_(kind)) for k, kind in enumerate((pa.int64(), pa.bool_(), pa.string()))]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("page_id", "url", "host")), *lists], ["page_id", "url", "host", "places", "headings", "texts"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [page_text(html or "", frozenset(template or ())) for html, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist())]
-        yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+        places, headings, texts, templates = (batch.column(c).to_pylist() for c in ("places", "headings", "texts", "template"))
+        found = [without_template(list(zip(*page)), frozenset(template or ())) for *page, template in zip(places, headings, texts, templates)]
+        yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(found, pa.string())], ["page_id", "url", "text"])
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -276,6 +311,6 @@ def main_texts(pages: DataFrame) -> DataFrame:
     text; pages without a url share one wrapper.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
-    templates = host_wrappers(pages).mapInArrow(_templates, "host string, template array<string>")
-    return (pages.withColumn("host", host_of(F.col("url"))).join(templates, "host", "left").select("page_id", "url", "html", "template")
+    found = pages.withColumn("host", host_of(F.col("url"))).mapInArrow(_page_blocks, _BLOCKS)
+    return (found.join(host_templates(pages), "host", "left").select("page_id", "url", "places", "headings", "texts", "template")
             .mapInArrow(_texts, "page_id long, url string, text string"))

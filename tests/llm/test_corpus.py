@@ -246,8 +246,8 @@ def test_main_texts(spark):
     got = {r.page_id: r.text for r in wrappers.main_texts(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
     assert got == {1: "Title 1\n\nFirst & bold text 1\n\nSecond line", 2: "Title 2\n\nFirst & bold text 2\n\nSecond line", 3: "A\n\nB", 4: "", 5: ""}
     wrapper = wrappers.align(*(wrappers.page_wrapper(wrappers.blocks(h)) for h in ("<ul><li>a<li>b</ul><p>x", "<ul><li>a</ul><h1>t</h1><p>x")))
-    items, title, text = wrapper[5]
-    assert items[5][0][3] and title[4] and not text[4]  # a repeated item, an optional title, a text that all have
+    items, title, text = wrapper[4]
+    assert items[4][0][2] and title[3] and not text[3]  # a repeated item, an optional title, a text that all have
 
 
 def test_text_beside_the_largest_group_stays():
@@ -267,11 +267,10 @@ def test_template_texts_are_dropped(spark):
     assert all(got[20 + i] == f"Title {i}\n\nText {i}" for i in range(3))
 
 
-def test_frequent_texts_outlast_rare_ones():
-    wrapper = wrappers.page_wrapper(wrappers.blocks("<p>Notice<p>first"))
-    for i in range(3000):
-        wrapper = wrappers.align(wrapper, wrappers.page_wrapper(wrappers.blocks(f"<p>Notice<p>text {i}")))
-    assert wrappers.template_texts(wrapper) == [wrappers.slot(("p",), "Notice")]
+def test_template_texts_are_found_among_any_number_of_others(spark):
+    made = [(i, "http://long.example/", "<p>Notice" + "".join(f"<p>text {i} {k}" for k in range(1500))) for i in range(12)]
+    got = {r.page_id: r.text for r in wrappers.main_texts(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
+    assert got == {i: "\n\n".join(f"text {i} {k}" for k in range(1500)) for i in range(12)}
 
 
 def test_class_names_that_only_mention_a_part():
