@@ -53,6 +53,8 @@ _NEVER_ASIDE = MAIN | {"html", "body"}
 TEMPLATE_PERCENT, LEAST_PAGES = 80, 3
 #: Elements nested deeper than this count as siblings, as they do in browsers.
 DEEPEST = 512
+#: Parts that a host's pages are dealt into when they meet its template.
+DEALS = 64
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Elements that end when a sibling begins, as their end tag may be left out.
 _ENDS_ITSELF = {"p": frozenset("p div ul ol dl table h1 h2 h3 h4 h5 h6 article section header footer nav aside form blockquote pre main".split()),
@@ -312,5 +314,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     found = pages.withColumn("host", host_of(F.col("url"))).mapInArrow(_page_blocks, _BLOCKS)
-    return (found.join(host_templates(pages), "host", "left").select("page_id", "url", "places", "headings", "texts", "template")
+    # One host may have a third of all pages, so each host's pages are dealt to many tasks.
+    found = found.withColumn("deal", F.pmod(F.xxhash64("page_id", "url"), F.lit(DEALS)))
+    templates = host_templates(pages).withColumn("deal", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(DEALS - 1).cast("long"))))
+    return (found.join(templates, ["host", "deal"], "left").select("page_id", "url", "places", "headings", "texts", "template")
             .mapInArrow(_texts, "page_id long, url string, text string"))
