@@ -1,8 +1,8 @@
 """Document fingerprints that are Merkle trees of sections, paragraphs and pieces.
 
-A piece is eight words of a line; a paragraph is a line; a section ends at an
-empty line or at a paragraph whose own hash says so, so an edit moves no other
-boundary. Every node is the hash of its children, and the root stands for the
+A piece is some words of a line; a paragraph is a line; a section ends at an
+empty line. The hash of a word or paragraph also says whether a piece or section
+ends there, so an edit moves only the boundaries next to it. Every node is the hash of its children, and the root stands for the
 whole text. Equal roots mean equal texts; where roots differ, following the
 branches that differ leads to the edits.
 
@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b, sha256
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 
 from seatrack.llm.words import utf8
 
-PIECE_WORDS = 8
+#: Fewest and most words of a piece that doesn't end its line. Between them, one word in so many ends a piece.
+PIECE_WORDS, PIECE_END = (4, 32), 5
 #: One paragraph in so many ends its section.
 SECTION_PARAGRAPHS = 8
 #: Bytes of text whose neighbours are found together.
@@ -35,6 +37,19 @@ def _digest(data: bytes) -> bytes:
     return blake2b(data, digest_size=16).digest()
 
 
+def word_pieces(words: list[bytes]) -> list[bytes]:
+    """The words of a line, joined to pieces that end where their content says so."""
+    pieces, start, (least, most) = [], 0, PIECE_WORDS
+    for end in [k for k, word in enumerate(words, 1) if not crc32(word) % PIECE_END] + [len(words)]:
+        while end - start > most:
+            pieces.append(b" ".join(words[start:start + most]))
+            start += most
+        if end - start >= least or start < end == len(words):
+            pieces.append(b" ".join(words[start:end]))
+            start = end
+    return pieces
+
+
 def fingerprint(text: str) -> str:
     """The tree of one text; see the module's description."""
     sections, paragraphs, nodes = [], [], []
@@ -46,8 +61,7 @@ def fingerprint(text: str) -> str:
         nodes.clear()
 
     for line in utf8(text).split(b"\n"):
-        words = line.split(b" ")
-        pieces = [_digest(b" ".join(words[k:k + PIECE_WORDS])) for k in range(0, len(words), PIECE_WORDS)]
+        pieces = [_digest(piece) for piece in word_pieces(line.split(b" "))]
         node = _digest(b"".join(pieces))
         nodes.append(node)
         paragraphs.append(node.hex()[:8] + "=" + "".join([p.hex()[:6] for p in pieces]))

@@ -217,6 +217,16 @@ def test_fingerprints_follow_edits(docs, rows):
     assert len(changed) == 1 and merkle.likeness(merkle.fingerprint(a), merkle.fingerprint(b)) > 0.9
 
 
+def test_a_word_in_front_moves_few_pieces():
+    rng = random.Random(7)
+    for line in (words(rng, 800, 5000), "same " * 800, ""):
+        assert b" ".join(merkle.word_pieces(line.encode().split(b" "))) == line.encode()
+    line = words(rng, 800, 5000)
+    old, new = merkle.fingerprint(line), merkle.fingerprint("new " + line)
+    assert merkle.likeness(old, new) > 0.9 and len(merkle.edited_pieces(new, old)) < 6
+    assert merkle.likeness(old, merkle.fingerprint(words(rng, 800, 5000))) < 0.05
+
+
 def test_archives_round_trip(spark):
     page = "<p>" + "same words " * 20 + "\r\n\r\nWARC/1.1\r\n"  # text that looks like a record header
     made = [(5, "http://a.example/x y", page), (2, None, page), (9, "http://b.example", page), (3, "http://c.example/", "tiny"), (4, "u", "tiny"), (6, "u", None)]
