@@ -1,6 +1,7 @@
 """Jobs over reports read and write no more than they need. The reports are made up for the test."""
 
 import datetime as dt
+import glob
 
 
 from seatrack.streaming.ingest import process_report_batch
@@ -28,3 +29,15 @@ def test_a_streamed_batch_is_cleaned_once(spark, tmp_path):
     process_report_batch(raw.mapInArrow(counted, raw.schema), str(tmp_path))
     assert read.value == raw.count()
     assert spark.read.parquet(f"{tmp_path}/clean_reports").count() == raw.count()
+
+
+def test_a_streamed_batch_adds_few_files_a_month(spark, tmp_path):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # off, so that few rows are spread over all partitions, as many rows are
+    spark.conf.set(setting, "false")
+    try:
+        process_report_batch(raw_reports(spark, vessels=4, reports=4000), str(tmp_path))
+    finally:
+        spark.conf.unset(setting)
+    months = glob.glob(f"{tmp_path}/clean_reports/year_month=*")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(months) > 5 and len(glob.glob(f"{tmp_path}/clean_reports/*/*.parquet")) < len(months) + partitions
