@@ -20,6 +20,9 @@ from seatrack.operators import sequencing
 
 REPORT_ORDER = ["timestamp", "source_file", "row_index"]
 SEGMENT_ORDER = ["start_dt", "id"]
+# What a packed segment needs of each report. Numbering writes the reports once, so
+# select these first where the others aren't used.
+TRACK_COLUMNS = ["mmsi", *REPORT_ORDER, "longitude", "latitude", "speed_over_ground", "course_over_ground", "heading"]
 DAY_US = 86_400_000_000
 STATIONARY_CODES = [1, 5]
 STATIONARY_TEXTS = ["Anchor", "Moored"]

@@ -67,6 +67,7 @@ def _open_tracks(resumed: DataFrame, stored: DataFrame | None) -> DataFrame:
 
 def _resumed_segments(reports: DataFrame, tracks: DataFrame, min_points: int) -> DataFrame:
     """Full segments of the reports after each vessel's last segment that stays."""
+    reports = reports.select(*trajectories.TRACK_COLUMNS, "navigational_status_text")
     rest = (reports.join(tracks, F.col("mmsi").eqNullSafe(F.col("_mmsi"))).where("_end IS NULL OR timestamp >= _end"))
     numbered = sequencing.position(rest, ["mmsi"], trajectories.REPORT_ORDER, sequencing.hour_bucket("timestamp"))
     open_points = numbered.where("k >= _used").select(*reports.columns)
@@ -101,7 +102,7 @@ def ingest_delivery(spark: SparkSession, raw: DataFrame, root: str, ships: DataF
     fresh = spark.read.schema(clean.schema).parquet(f"{root}/reports/delivery={name}")
     if fresh.isEmpty():
         return
-    built = dimensions.build_ships(fresh)
+    built = cut_lineage(dimensions.build_ships(fresh), "built-ships")
     if ships is not None:
         store_new_ships(spark, built, ships, f"{root}/ships")
     else:

@@ -3,7 +3,10 @@
 import datetime as dt
 import glob
 
+import pytest
 
+from seatrack.operators import sequencing
+from seatrack.plans import deliveries
 from seatrack.streaming.ingest import process_report_batch
 
 RAW = ("source_file string, row_index long, base_station_time_stamp string, mmsi string, latitude double, longitude double, navigational_status_text string, "
@@ -18,6 +21,20 @@ def raw_reports(spark, vessels=3, reports=510):
     return spark.createDataFrame(rows, RAW)
 
 
+@pytest.fixture
+def ranged(monkeypatch):
+    """The columns of each table of reports that is written while they are numbered."""
+    seen, cut = [], sequencing.cut_lineage
+    monkeypatch.setattr(sequencing, "cut_lineage", lambda df, name: seen.append(set(df.columns) - {"_place"}) or cut(df, name))
+    return seen
+
+
+def test_deliveries_number_only_track_columns(spark, tmp_path, ranged):
+    deliveries.ingest_delivery(spark, raw_reports(spark), str(tmp_path))
+    assert deliveries.stored_segments(spark, str(tmp_path)).count() == 3
+    assert len(ranged) == 1 and not ranged[0] & {"imo", "ship_name", "destination", "size_a"}
+
+
 def test_a_streamed_batch_is_cleaned_once(spark, tmp_path):
     read = spark.sparkContext.accumulator(0)
 
