@@ -104,10 +104,13 @@ def split_timed(timed: DataFrame) -> tuple[DataFrame, DataFrame]:
     with ``seatrack.session.cut_lineage``) so the raw lines are read and
     deduplicated a single time.
     """
-    rejects = (timed.where(F.col("timestamp").isNull())
+    # A time is null only where its text did not parse. Testing the shorter expression
+    # matters, as Spark moves the test below the projection and computes it again there.
+    parsed = F.col("wall_time").isNotNull()
+    rejects = (timed.where(~parsed)
                .select("source_file", "row_index", "base_station_time_stamp",
                        F.lit("unparsable station time").alias("reason")))
-    good = timed.where(F.col("timestamp").isNotNull())
+    good = timed.where(parsed)
     cols = {
         "source_file": F.col("source_file"), "row_index": F.col("row_index").cast("long"),
         "mmsi": F.col("mmsi"), "timestamp": F.col("timestamp"),

@@ -6,7 +6,7 @@ import glob
 import pytest
 
 from seatrack.operators import sequencing
-from seatrack.plans import deliveries
+from seatrack.plans import deliveries, ingest
 from seatrack.streaming.ingest import process_report_batch
 
 RAW = ("source_file string, row_index long, base_station_time_stamp string, mmsi string, latitude double, longitude double, navigational_status_text string, "
@@ -21,6 +21,20 @@ def raw_reports(spark, vessels=3, reports=510):
     return spark.createDataFrame(rows, RAW)
 
 
+@pytest.fixture
+def folder(spark, tmp_path):
+    raw_reports(spark).write.parquet(str(tmp_path / "ais_reports.parquet"))
+    ships = "ship_id long, mmsi string, imo string, valid_from date, valid_to date"
+    spark.createDataFrame([(1, "v0", None, dt.date(2020, 1, 1), dt.date(2030, 1, 1))], ships).write.parquet(str(tmp_path / "ships.parquet"))
+    return str(tmp_path)
+
+
+def test_vessels_are_built_once(spark, folder):
+    built = ingest.run_build_ships(spark, folder)
+    assert built.count() == 3
+    assert not [f for f in built.inputFiles() if "ais_reports" in f]
+
+
 @pytest.fixture
 def ranged(monkeypatch):
     """The columns of each table of reports that is written while they are numbered."""
