@@ -43,7 +43,7 @@ FROM ({segments_sql(501, "k // 501 < total // 501")})
 def run_assemble_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every segment of every vessel (tails included) packed into one row."""
     clean, _ = cleaning.clean_reports(load(spark, data_dir, "ais_reports"))
-    seg = trajectories.segment_points(clean, min_points=500, keep_tail=True)
+    seg = trajectories.segment_points(clean.select(*trajectories.TRACK_COLUMNS), min_points=500, keep_tail=True)
     return trajectories.assemble_trajectories(seg, status_cols=()).select(
         "mmsi", "segment_no", "start_dt", "end_dt", "origin", "destination", "count", "duration_seconds",
         "coordinates", "timestamps", "speed_over_ground", "course_over_ground", "heading",

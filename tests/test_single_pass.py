@@ -6,7 +6,7 @@ import glob
 import pytest
 
 from seatrack.operators import sequencing
-from seatrack.plans import deliveries, ingest
+from seatrack.plans import deliveries, ingest, tracks
 from seatrack.streaming.ingest import process_report_batch
 
 RAW = ("source_file string, row_index long, base_station_time_stamp string, mmsi string, latitude double, longitude double, navigational_status_text string, "
@@ -43,6 +43,11 @@ def ranged(monkeypatch):
     return seen
 
 
+def test_packing_numbers_only_track_columns(spark, folder, ranged):
+    assert tracks.run_assemble_trajectories(spark, folder).count() == 6
+    assert len(ranged) == 1 and not ranged[0] & {"imo", "ship_name", "destination", "size_a"}
+
+
 def test_deliveries_number_only_track_columns(spark, tmp_path, ranged):
     deliveries.ingest_delivery(spark, raw_reports(spark), str(tmp_path))
     assert deliveries.stored_segments(spark, str(tmp_path)).count() == 3
