@@ -21,8 +21,8 @@ GATE_SPEED = 2.0
 def run_segment_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned reports of each vessel's full 501-point segments, with k and segment_no."""
     clean, _ = cleaning.clean_reports(load(spark, data_dir, "ais_reports"))
-    seg = trajectories.segment_points(clean, min_points=500, keep_tail=False)
-    return seg.select("source_file", "row_index", "mmsi", "timestamp", "segment_no", "k")
+    columns = ["source_file", "row_index", "mmsi", "timestamp"]
+    return trajectories.segment_points(clean.select(*columns), min_points=500, keep_tail=False).select(*columns, "segment_no", "k")
 
 
 def segments_sql(size: int, keep: str) -> str:

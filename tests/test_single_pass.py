@@ -43,6 +43,11 @@ def ranged(monkeypatch):
     return seen
 
 
+def test_segment_points_numbers_only_its_columns(spark, folder, ranged):
+    assert tracks.run_segment_points(spark, folder).count() == 3 * 501
+    assert ranged == [{"source_file", "row_index", "mmsi", "timestamp"}]
+
+
 def test_packing_numbers_only_track_columns(spark, folder, ranged):
     assert tracks.run_assemble_trajectories(spark, folder).count() == 6
     assert len(ranged) == 1 and not ranged[0] & {"imo", "ship_name", "destination", "size_a"}
