@@ -2,29 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatrack.functions.geometry import planar_distance, point, point_segment_distance
-from seatrack.operators import intervals, spatial
+from seatrack.operators import intervals
 from seatrack.operators.groups import linked_groups
+from seatrack.operators.near_lines import alike_lines
 from seatrack.plans.analytics import with_ports
 from seatrack.plans.common import load
 from seatrack.session import cut_lineage
 
 #: Greatest distance, in degrees, between the lines of voyages that took the same way.
 LANE_WIDTH = 0.1
-_CELL = 2 * LANE_WIDTH
+#: Points of lines that one block of voyages between two ports holds on average.
+BLOCK_POINTS = 500_000
 _PORTS = ["origin_port", "destination_port"]
 
 
-def _near_lines(spots: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame:
-    """Points (``spot``) with each edge of ``edges`` that is near enough and has equal ``keys``."""
-    cells = {c: F.floor(F.col("spot")[axis] / _CELL) for c, axis in (("cx", "lon"), ("cy", "lat"))}
-    found = spots.withColumns(cells).join(edges, [*keys, "cx", "cy"])
-    return found.where(point_segment_distance(F.col("spot"), F.col("a"), F.col("b")) <= LANE_WIDTH)
-
-
 def sailing_lanes(voyages: DataFrame, positions: DataFrame, ports: DataFrame) -> DataFrame:
     """Voyages grouped by the way they took: voyage_id, both ports, lane_id (the lowest
     voyage_id of the lane) and lane_voyages.
@@ -34,35 +29,28 @@ def sailing_lanes(voyages: DataFrame, positions: DataFrame, ports: DataFrame) ->
     without a port at an end, without points or of an unknown vessel (ship_id 0) are
     left out, as are points off the globe.
 
-    Each voyage is first looked up by one point only, the one furthest from both its
-    ends, where different ways are most apart. All points are compared only for pairs
-    that pass each other there.
+    The lines between two ports are compared in blocks. A block returns just enough
+    alike pairs to hold its lanes together, so these grow with the voyages, not with
+    their pairs.
     """
     known = with_ports(voyages.where("ship_id != 0"), ports, ["voyage_id"]).where("origin_port IS NOT NULL AND destination_port IS NOT NULL")
-    known = cut_lineage(known.select("voyage_id", "ship_id", "start_dt", "end_dt", "origin", "destination", *_PORTS), "voyages-with-ports")
+    known = cut_lineage(known.select("voyage_id", "ship_id", "start_dt", "end_dt", *_PORTS), "voyages-with-ports")
     valid = positions.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
-    points = intervals.voyage_points(known, valid).select("voyage_id", "timestamp", point("longitude", "latitude").alias("a"))
-    track = Window.partitionBy("voyage_id").orderBy("timestamp", "a")
-    points = points.withColumns({"before": F.lag("a").over(track), "b": F.lead("a").over(track)})
-    points = cut_lineage(points.join(known.drop("ship_id", "start_dt", "end_dt"), "voyage_id"), "voyage-tracks")
+    points = intervals.voyage_points(known, valid).groupBy("voyage_id").agg(F.sort_array(F.collect_list(F.struct("timestamp", "longitude", "latitude"))).alias("points"))
+    lines = points.select("voyage_id", F.col("points.longitude").alias("lon"), F.col("points.latitude").alias("lat"))
+    lines = cut_lineage(lines.join(known.select("voyage_id", *_PORTS).distinct(), "voyage_id"), "voyage-tracks")
 
-    # The last point starts no edge, but a single point is a line too.
-    steps = points.where("b IS NOT NULL OR before IS NULL").select(
-        F.col("voyage_id").alias("other"), *_PORTS, F.array(F.struct("a", F.coalesce("b", "a").alias("b"))).alias("edges")).distinct()
-    edges = spatial.with_cells(spatial.single_edges(steps), _CELL, LANE_WIDTH).select("other", *_PORTS, "a", "b", "cx", "cy")
-    edges = cut_lineage(edges, "track-cells")
-    from_ends: Column = F.least(planar_distance(F.col("a"), F.col("origin")), planar_distance(F.col("a"), F.col("destination")))
-    probes = points.groupBy("voyage_id", *_PORTS).agg(F.max(F.struct(from_ends, "a"))["a"].alias("spot"))
-    passing = cut_lineage(_near_lines(probes, edges, _PORTS).where("voyage_id != other").select("voyage_id", "other").distinct(), "passing-voyages")
-    mutual = passing.join(passing.select(F.col("other").alias("voyage_id"), F.col("voyage_id").alias("other")), ["voyage_id", "other"])
+    pieces = lines.groupBy(*_PORTS).agg(F.ceil(F.sum(F.size("lon")) / BLOCK_POINTS).cast("int").alias("pieces"))
+    dealt = lines.join(pieces, _PORTS).withColumn("piece", F.pmod(F.xxhash64("voyage_id"), "pieces").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    blocks = dealt.select(*_PORTS, F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"), "piece", F.col("voyage_id").alias("id"), "lon", "lat")
 
-    spots = cut_lineage(points.select("voyage_id", F.col("a").alias("spot")).distinct(), "track-points")
-    near = _near_lines(mutual.join(spots, "voyage_id"), edges.drop(*_PORTS), ["other"]).groupBy("voyage_id", "other").agg(F.countDistinct("spot").alias("n"))
-    within = cut_lineage(near.join(spots.groupBy("voyage_id").agg(F.count("*").alias("n")), ["voyage_id", "n"]), "followed-voyages")
-    alike = within.select(F.col("voyage_id").alias("a"), F.col("other").alias("b")).join(within.select(F.col("other").alias("a"), F.col("voyage_id").alias("b")), ["a", "b"])
+    def compare(block: pa.Table) -> pa.Table:
+        return alike_lines(block, LANE_WIDTH)
+    alike = blocks.groupBy(*_PORTS, "low", "high").applyInArrow(compare, "a long, b long")
 
-    groups = linked_groups(alike.where("a < b")).withColumnRenamed("node", "voyage_id")
-    taken = probes.drop("spot").join(groups, "voyage_id", "left").withColumn("group", F.coalesce("group", "voyage_id"))
+    groups = linked_groups(cut_lineage(alike, "alike-voyages")).withColumnRenamed("node", "voyage_id")
+    taken = lines.select("voyage_id", *_PORTS).join(groups, "voyage_id", "left").withColumn("group", F.coalesce("group", "voyage_id"))
     lanes = taken.groupBy("group").agg(F.min("voyage_id").alias("lane_id"), F.count("*").alias("lane_voyages"))
     return taken.join(lanes, "group").select("voyage_id", *_PORTS, "lane_id", "lane_voyages")
 

@@ -4,6 +4,11 @@ import datetime as dt
 import random
 from math import hypot
 
+import pyarrow as pa
+import pytest
+
+from seatrack.operators.near_lines import alike_lines
+from seatrack.plans import lanes
 from seatrack.plans.lanes import sailing_lanes
 from tests.test_places import PORTS, closure
 
@@ -17,7 +22,9 @@ def gap(p, a, b):
     return hypot(p[0] - a[0] - t * dx, p[1] - a[1] - t * dy)
 
 
-def test_lanes_match_all_pairs(spark):
+@pytest.mark.parametrize("block_points", [lanes.BLOCK_POINTS, 60])
+def test_lanes_match_all_pairs(spark, monkeypatch, block_points):
+    monkeypatch.setattr(lanes, "BLOCK_POINTS", block_points)  # with 60, voyages between two ports fill several blocks
     pick, voyages, positions, lines = random.Random(9), [], [], {}
     for n in range(1, 61):
         back, bend, steps = n % 4 == 0, pick.choice((0.0, 0.12, 0.5, -0.4)), pick.choice((1, 2, 9, 30))
@@ -46,3 +53,12 @@ def test_lanes_match_all_pairs(spark):
     got = {r.voyage_id: tuple(r)[1:] for r in sailing_lanes(voyages, positions, ports).collect()}
     assert got == {n: (*(("East", "West") if lines[n][0] else ("West", "East")), lane[n], sum(v == lane[n] for v in lane.values())) for n in lines}
     assert sailing_lanes(voyages.limit(0), positions, ports).count() == 0
+
+
+def test_links_grow_with_the_lines():
+    pick, n = random.Random(3), 300
+    lats = [[55 + (0.5 if k % 3 == 0 else 0) + pick.gauss(0, 0.01) for _ in range(20)] for k in range(n)]
+    block = pa.table({"id": range(n), "lon": [[10 + 0.1 * k for k in range(20)]] * n, "lat": lats, "piece": [0] * n, "low": [0] * n, "high": [0] * n})
+    links = [tuple(r.values()) for r in alike_lines(block, 0.1).to_pylist()]
+    assert len(links) == n - 2  # two lanes, each held together by as few pairs as can be
+    assert set(closure(range(n), links).values()) == {0, 1}
