@@ -8,7 +8,8 @@ to meet by (the pigeonhole principle). The number of segments grows with the
 size of the sets, in bands of doubling size.
 
 1. Subsets: sets that share too few subsets with other sets have no partner
-   and drop out. In most corpora that leaves only the real copies.
+   and drop out. In most corpora that leaves only the real copies. Subsets are counted
+   as packed entries of 8 bytes; only the sets that are left list theirs as rows.
 2. Stars: each set is compared with the most connected one that it shares subsets
    with, which joins nearly all of a group of copies.
 3. Lists that still hold several groups are searched, but each set chooses which: the
@@ -30,6 +31,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,6 +51,9 @@ STAR_ROUNDS = 1
 LONG_LISTS = 4
 #: Members of a list that one block holds on average.
 BLOCK = 512
+#: Bits of a subset's key that choose its bucket when subsets are first counted, those that
+#: tell subsets of a bucket apart, and those for the number a set must share.
+BUCKET_BITS, KEY_BITS, NEED_BITS = 11, 26, 6
 
 
 def shingle_set(text: bytes) -> np.ndarray:
@@ -110,25 +115,92 @@ def subset_key(sums: np.ndarray, numbers: np.ndarray, salt: np.uint64) -> np.nda
     return mix(sums ^ mix(numbers + salt)).view(np.int64)
 
 
-_MARKS = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("part", pa.int32()),
-                    ("need", pa.int32()), ("keys", pa.list_(pa.int64()))])
-_MARKS_DDL = "doc_id long, text_hash long, n_shingles long, set_id long, part int, need int, keys array<long>"
+_SETS = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64())])
 
 
-def _marks(batch: dict) -> dict:
-    """A row per set and split, ``need`` being the equal subsets it must share with
-    a partner; part 0 comes for every document, without keys if the set is small."""
-    out: dict = {f.name: [] for f in _MARKS}
-    for doc_id, text_hash, text in zip(batch["doc_id"], batch["text_hash"], batch["text"]):
+def _sets(batch: dict) -> dict:
+    """The size and id of each document's set, without an id if it is empty."""
+    sets = [shingle_set(utf8(t)) for t in batch["text"]]
+    return {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "n_shingles": list(map(len, sets)), "set_id": [set_hash(s) if len(s) else None for s in sets]}
+
+
+_ENTRIES = pa.schema([("bucket", pa.int32()), ("entries", pa.binary())])
+
+
+def _entries(batch: dict) -> dict:
+    """The subsets of all sets, dealt over buckets by the first bits of their keys.
+
+    An entry has 64 bits: ``KEY_BITS`` more of the key, 32 of the set's id, and the number
+    of subsets that the set must share with a partner, as far as ``NEED_BITS`` can tell.
+    Keys and ids that clash only make more subsets seem shared, so no partner is lost.
+    """
+    keys, owners, lengths = [np.empty(0, np.uint64)], [], []
+    for text in batch["text"]:
         shingles = shingle_set(utf8(text))
-        set_id = set_hash(shingles) if len(shingles) else None
-        splits = [(max(1, len(s.keys) - s.differences), s.keys) for s in segment_groups(shingles)]
-        for part, (need, keys) in enumerate(splits or [(None, None)]):
-            for name, value in zip(out, (doc_id, text_hash, len(shingles), set_id, part, need, keys)):
+        for split in segment_groups(shingles):
+            short = np.sort(split.keys.view(np.uint64) >> np.uint64(64 - BUCKET_BITS - KEY_BITS))
+            short = short[np.append(True, short[1:] != short[:-1])]
+            need = min(max(1, len(short) - split.differences), 2**NEED_BITS - 1)
+            keys.append(short)
+            owners.append((set_hash(shingles) >> 32 & 2**32 - 1) << NEED_BITS | need)
+            lengths.append(len(short))
+    key = np.concatenate(keys)
+    order = np.argsort(key)
+    key, owner = key[order], np.repeat(np.array(owners, np.uint64), lengths)[order]
+    buckets, starts = np.unique(key >> np.uint64(KEY_BITS), return_index=True)
+    entries = key << np.uint64(64 - KEY_BITS) | owner
+    return {"bucket": buckets.astype(np.int32), "entries": [entries[i:j].tobytes() for i, j in zip(starts, [*starts[1:], len(entries)])]}
+
+
+def _repeated(bucket: pa.Table) -> pa.Table:
+    """For the sets of a bucket, how many of their subsets (``n``) other documents have too."""
+    entries = np.sort(np.concatenate([np.frombuffer(e.as_buffer(), np.uint64) for e in bucket["entries"]]))
+    same = np.diff(entries >> np.uint64(64 - KEY_BITS)) == 0
+    owners, n = np.unique(entries[np.append(same, False) | np.append(False, same)] & np.uint64(2**(64 - KEY_BITS) - 1), return_counts=True)
+    return pa.table({"owner": owners.astype(np.int64), "n": n})
+
+
+_SUBSETS = pa.schema([("set_id", pa.int64()), ("n_shingles", pa.int64()), ("part", pa.int32()), ("need", pa.int32()), ("keys", pa.list_(pa.int64()))])
+
+
+def _subsets(batch: dict) -> dict:
+    """A row per set and split with the keys of its subsets, ``need`` being how many it
+    must share with a partner."""
+    out: dict = {f.name: [] for f in _SUBSETS}
+    for set_id, packed in zip(batch["set_id"], batch["packed"]):
+        shingles = _unpacked(packed)
+        for part, split in enumerate(segment_groups(shingles)):
+            for name, value in zip(out, (set_id, len(shingles), part, max(1, len(split.keys) - split.differences), split.keys)):
                 out[name].append(value)
     return out
 
 
+_DEALT = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("sets", pa.binary()), ("parts", pa.binary())])
+
+
+def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The subsets of ``_subsets`` dealt over buckets by key, packed as whole columns."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["keys"]).to_numpy()
+        keys = batch["keys"].flatten().to_numpy()
+        bucket = (keys.view(np.uint64) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        buckets, starts = np.unique(bucket[order], return_index=True)
+        columns = [keys[order], np.repeat(batch["set_id"].to_numpy(), lengths)[order], np.repeat(batch["part"].to_numpy(), lengths)[order]]
+        ends = [*starts[1:], len(keys)]
+        yield pa.RecordBatch.from_arrays([pa.array(buckets), *(pa.array([c[i:j].tobytes() for i, j in zip(starts, ends)], pa.binary()) for c in columns)], schema=_DEALT)
+
+
+def _listed(bucket: pa.Table) -> pa.Table:
+    """The subsets of a bucket that several sets have, with the ``length`` of their lists."""
+    keys, sets, parts = (np.concatenate([np.frombuffer(e.as_buffer(), kind) for e in bucket[c]]) for c, kind in (("keys", np.int64), ("sets", np.int64), ("parts", np.int32)))
+    order = np.lexsort((sets, keys))
+    keys, sets, parts = keys[order], sets[order], parts[order]
+    _, starts, lengths = np.unique(keys, return_index=True, return_counts=True)
+    several = np.repeat(sets[starts] != sets[starts + lengths - 1], lengths)
+    return pa.table({"key": keys[several], "set_id": sets[several], "part": parts[several], "length": np.repeat(lengths, lengths)[several]})
+
+
 def sketch(shingles: np.ndarray) -> bytes:
     """A bit per hash bucket, set if the bucket holds an odd number of shingles. Bits
     that differ between two sketches never outnumber the differences of the sets."""
@@ -189,13 +261,15 @@ def _confirmed(batch: dict) -> dict:
 def _confirm(pairs: DataFrame, packed: DataFrame, name: str) -> DataFrame:
     """The pairs (a, b) of set ids whose full sets are alike, as links. Texts go only to
     the pairs that the much smaller sketches leave."""
-    def with_sides(rows: DataFrame, *columns: str) -> DataFrame:
+    def with_sides(rows: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
         for side in "ab":
-            rows = rows.join(packed.select(F.col("set_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+            rows = rows.join(sets.select(F.col("set_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
         return rows
 
-    possible = cut_lineage(with_sides(pairs, "size", "sketch").mapInArrow(map_batches(_PAIRS, _possible), "a long, b long"), "possible-pairs")
-    return cut_lineage(with_sides(possible, "packed").mapInArrow(map_batches(_LINKS, _confirmed), "src long, dst long"), name)
+    possible = cut_lineage(with_sides(pairs, packed, "size", "sketch").mapInArrow(map_batches(_PAIRS, _possible), "a long, b long"), "possible-pairs")
+    wanted = cut_lineage(possible.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "paired-sets")
+    texts = packed.select("set_id", "packed").join(wanted, "set_id", "left_semi")
+    return cut_lineage(with_sides(possible, texts, "packed").mapInArrow(map_batches(_LINKS, _confirmed), "src long, dst long"), name)
 
 
 def _open_members(members: DataFrame, splits: DataFrame) -> DataFrame:
@@ -204,7 +278,11 @@ def _open_members(members: DataFrame, splits: DataFrame) -> DataFrame:
     them. ``length`` is that of the list, ``connected`` the sum over a set's lists."""
     lists = cut_lineage(members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("length"))
                         .where("low < high").select("key", "length"), "open-lists")
-    members = cut_lineage(members.select("key", "set_id", "part", "component").join(lists, "key"), "open-members")
+    return _able_members(cut_lineage(members.select("key", "set_id", "part", "component").join(lists, "key"), "open-members"), splits)
+
+
+def _able_members(members: DataFrame, splits: DataFrame) -> DataFrame:
+    """The rows of ``members`` whose sets are in enough lists."""
     able = members.groupBy("set_id", "part").agg(F.count("*").alias("open"), F.sum("length").alias("connected")).join(splits, ["set_id", "part"]).where("open >= need")
     return cut_lineage(members.join(cut_lineage(able, "open-sets"), ["set_id", "part"]), "members")
 
@@ -321,21 +399,21 @@ def shingle_join_groups(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL")
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
-    marks = cut_lineage(docs.mapInArrow(map_batches(_MARKS, _marks), _MARKS_DDL), "subsets")
-    whole = marks.where("part = 0").select("doc_id", "text_hash", "n_shingles", "set_id")
+    whole = cut_lineage(docs.mapInArrow(map_batches(_SETS, _sets), "doc_id long, text_hash long, n_shingles long, set_id long"), "sets")
 
-    rows = marks.select("set_id", "part", F.explode("keys").alias("key"))
-    repeated = cut_lineage(rows.groupBy("key").count().where("count > 1").select("key"), "repeated-subsets")
-    # The list of repeated subsets grows with the corpus, so it is never broadcast.
-    members = cut_lineage(rows.join(repeated.hint("merge"), "key").distinct().withColumn("component", F.col("set_id")), "sharing-sets")
-    splits = marks.where("need IS NOT NULL").select("set_id", "part", "need", "n_shingles").distinct()
-    members = _open_members(members, splits)
-
-    chosen = cut_lineage(whole.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("of"))
+    shared = (docs.select("text").mapInArrow(map_batches(_ENTRIES, _entries), "bucket int, entries binary")
+              .groupBy("bucket").applyInArrow(_repeated, "owner long, n long").groupBy("owner").agg(F.sum("n").alias("n")))
+    able = cut_lineage(shared.where(F.col("n") >= F.col("owner").bitwiseAND(2**NEED_BITS - 1)).select(F.shiftright("owner", NEED_BITS).alias("half")).distinct(), "sharing-sets")
+    chosen = cut_lineage(whole.withColumn("half", F.shiftrightunsigned("set_id", 32)).join(able, "half", "left_semi").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("of"))
                          .select("set_id", "of.doc_id", "of.text_hash"), "texts-wanted")
     packed = cut_lineage(docs.join(chosen, ["doc_id", "text_hash"]).dropDuplicates(["set_id"]).select("set_id", "text")
                          .mapInArrow(map_batches(_PACKED, _packed), "set_id long, size long, sketch binary, packed binary"), "texts")
 
+    subsets = cut_lineage(packed.select("set_id", "packed").mapInArrow(map_batches(_SUBSETS, _subsets), "set_id long, n_shingles long, part int, need int, keys array<long>"), "subsets")
+    splits = subsets.drop("keys")
+    lists = subsets.select("set_id", "part", "keys").mapInArrow(_dealt, "bucket int, keys binary, sets binary, parts binary").groupBy("bucket").applyInArrow(_listed, "key long, set_id long, part int, length long")
+    members = _able_members(cut_lineage(lists.withColumn("component", F.col("set_id")), "listed-subsets"), splits)
+
     same_document = whole.where("set_id IS NOT NULL").groupBy("doc_id").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
     own = whole.join(cut_lineage(same_document, "repeated-documents"), "doc_id").where("set_id > low").select(F.col("set_id").alias("src"), F.col("low").alias("dst"))
     links = cut_lineage(own, "links")

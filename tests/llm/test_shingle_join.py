@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from seatrack.llm import shingle_join
@@ -70,6 +71,26 @@ def test_alike_sets_share_a_subset():
                 assert keys[0] & keys[1]
 
 
+def test_packed_subsets_leave_the_sets_with_partners():
+    rng = random.Random(6)
+    pairs = [(base, changed(rng, base.split(), 1)) for base in (words(rng, size) for size in (60, 90, 200, 700) for _ in range(5))]
+    alone = [" ".join(f"w{rng.randrange(10**9)}" for _ in range(size)) for size in (40, 100, 300, 800) for _ in range(5)]
+    packed = shingle_join._entries({"text": [*(t for pair in pairs for t in pair), *alone, None, "short"]})
+    subsets = sum(len(s.keys) for t in [*(t for pair in pairs for t in pair), *alone] for s in shingle_join.segment_groups(shingle_join.shingle_set(t.encode())))
+    assert sum(map(len, packed["entries"])) <= 8 * subsets
+    shared = {}
+    for entries in packed["entries"]:
+        for owner, n in zip(*shingle_join._repeated(pa.table({"entries": [entries]})).to_pydict().values()):
+            shared[owner] = shared.get(owner, 0) + n
+    able = {owner >> shingle_join.NEED_BITS for owner, n in shared.items() if n >= owner & 2**shingle_join.NEED_BITS - 1}
+
+    def half(text):
+        return shingle_join.set_hash(shingle_join.shingle_set(text.encode())) >> 32 & 2**32 - 1
+    alike = [pair for pair in pairs if 100 * len(shingles(pair[0]) & shingles(pair[1])) >= 80 * len(shingles(pair[0]) | shingles(pair[1]))]
+    assert len(alike) > 10 and all(half(t) in able for pair in alike for t in pair)
+    assert not any(half(t) in able for t in alone)
+
+
 def test_sketches_never_differ_more_than_the_sets():
     rng = np.random.default_rng(4)
     for _ in range(200):
