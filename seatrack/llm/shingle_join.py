@@ -51,6 +51,8 @@ STAR_ROUNDS = 1
 LONG_LISTS = 4
 #: Members of a list that one block holds on average.
 BLOCK = 512
+#: Places in the bitmap that marks wanted texts: so many for each text, up to 16 MB in all.
+PLACES_PER_TEXT, MOST_PLACES = 16, 2**27
 #: Bits of a subset's key that choose its bucket when subsets are first counted, those that
 #: tell subsets of a bucket apart, and those for the number a set must share.
 BUCKET_BITS, KEY_BITS, NEED_BITS = 11, 26, 6
@@ -216,6 +218,18 @@ def folded(sketch: bytes, size: int) -> np.ndarray:
     return found
 
 
+def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``text_hash`` has its place marked in a bitmap of the wanted
+    ones: all of these and few others, so that joins move few texts."""
+    places = min(MOST_PLACES, 2 ** (PLACES_PER_TEXT * wanted.count()).bit_length())
+    place = F.pmod("text_hash", F.lit(places))
+    bucket, bit = F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit")
+    bitmap = wanted.select(bucket, bit).groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("marks"))
+    byte = F.expr("cast(conv(hex(substring(marks, cast(bit div 8 as int) + 1, 1)), 16, 10) as int)")
+    found = docs.select("*", bucket, bit).join(F.broadcast(bitmap), "bucket")
+    return found.where(byte.bitwiseAND(F.expr("shiftleft(1, cast(bit % 8 as int))")) != 0).select(*docs.columns)
+
+
 _PACKED = pa.schema([("set_id", pa.int64()), ("size", pa.int64()), ("sketch", pa.binary()), ("packed", pa.binary())])
 
 
@@ -275,16 +289,20 @@ def _confirm(pairs: DataFrame, packed: DataFrame, name: str) -> DataFrame:
 def _open_members(members: DataFrame, splits: DataFrame) -> DataFrame:
     """The rows of ``members`` (key, set_id, part, component) that can still lead to
     links between components: lists that hold several, of sets that are in enough of
-    them. ``length`` is that of the list, ``connected`` the sum over a set's lists."""
+    them."""
     lists = cut_lineage(members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("length"))
                         .where("low < high").select("key", "length"), "open-lists")
-    return _able_members(cut_lineage(members.select("key", "set_id", "part", "component").join(lists, "key"), "open-members"), splits)
+    return _able_members(members.select("key", "set_id", "part", "component").join(lists, "key"), splits)
 
 
 def _able_members(members: DataFrame, splits: DataFrame) -> DataFrame:
-    """The rows of ``members`` whose sets are in enough lists."""
-    able = members.groupBy("set_id", "part").agg(F.count("*").alias("open"), F.sum("length").alias("connected")).join(splits, ["set_id", "part"]).where("open >= need")
-    return cut_lineage(members.join(cut_lineage(able, "open-sets"), ["set_id", "part"]), "members")
+    """The rows of ``members`` whose sets are in enough lists. ``length`` is that of the
+    list, ``place`` its rank among the set's lists, shortest first, ``open`` the number of
+    these and ``connected`` the sum of their lengths."""
+    own = Window.partitionBy("set_id", "part")
+    placed = members.join(splits, ["set_id", "part"]).select(
+        "*", F.count("*").over(own).alias("open"), F.sum("length").over(own).alias("connected"), F.row_number().over(own.orderBy("length", "key")).alias("place"))
+    return cut_lineage(placed.where("open >= need"), "members")
 
 
 def _stars(members: DataFrame) -> DataFrame:
@@ -295,9 +313,8 @@ def _stars(members: DataFrame) -> DataFrame:
     return pairs.groupBy(F.col("set_id").alias("b")).agg(F.max(F.struct("count", "a")).alias("most")).select("most.a", "b")
 
 
-def _regrouped(members: DataFrame, links: DataFrame, splits: DataFrame) -> DataFrame:
-    """The members still open once the components follow from ``links``."""
-    groups = connected_components(links)
+def _regrouped(members: DataFrame, groups: DataFrame, splits: DataFrame) -> DataFrame:
+    """The members still open once the components are those of ``groups``."""
     placed = members.drop("component").join(groups, members["set_id"] == groups["node"], "left").withColumn("component", F.coalesce("component", "set_id"))
     return _open_members(placed, splits)
 
@@ -308,9 +325,7 @@ def _listed_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Partners share ``need`` lists at least, so all but ``need - 1`` have to be searched.
     """
-    shortest = Window.partitionBy("set_id", "part").orderBy("length", "key")
-    chosen = cut_lineage(members.withColumn("place", F.row_number().over(shortest)).where("place <= open - need + 1")
-                         .select("key", "set_id", "component", "length", "n_shingles"), "lists-chosen")
+    chosen = members.where("place <= open - need + 1").select("key", "set_id", "component", "length", "n_shingles")
     crowded = cut_lineage(chosen.groupBy("set_id", "component", "n_shingles").agg(F.sum("length").alias("cost"))
                           .where(F.col("cost") > LONG_LISTS * F.col("n_shingles")).drop("cost"), "crowded-sets")
     other = members.select("key", F.col("set_id").alias("other"), F.col("component").alias("other_component"))
@@ -403,23 +418,24 @@ def shingle_join_groups(docs: DataFrame) -> DataFrame:
 
     shared = (docs.select("text").mapInArrow(map_batches(_ENTRIES, _entries), "bucket int, entries binary")
               .groupBy("bucket").applyInArrow(_repeated, "owner long, n long").groupBy("owner").agg(F.sum("n").alias("n")))
-    able = cut_lineage(shared.where(F.col("n") >= F.col("owner").bitwiseAND(2**NEED_BITS - 1)).select(F.shiftright("owner", NEED_BITS).alias("half")).distinct(), "sharing-sets")
+    able = cut_lineage(shared.where(F.col("n") >= F.col("owner").bitwiseAND(2**NEED_BITS - 1)).select(F.shiftright("owner", NEED_BITS).alias("half")), "sharing-sets")
     chosen = cut_lineage(whole.withColumn("half", F.shiftrightunsigned("set_id", 32)).join(able, "half", "left_semi").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("of"))
                          .select("set_id", "of.doc_id", "of.text_hash"), "texts-wanted")
-    packed = cut_lineage(docs.join(chosen, ["doc_id", "text_hash"]).dropDuplicates(["set_id"]).select("set_id", "text")
+    packed = cut_lineage(_marked(docs, chosen).join(chosen, ["doc_id", "text_hash"]).dropDuplicates(["set_id"]).select("set_id", "text")
                          .mapInArrow(map_batches(_PACKED, _packed), "set_id long, size long, sketch binary, packed binary"), "texts")
 
     subsets = cut_lineage(packed.select("set_id", "packed").mapInArrow(map_batches(_SUBSETS, _subsets), "set_id long, n_shingles long, part int, need int, keys array<long>"), "subsets")
     splits = subsets.drop("keys")
     lists = subsets.select("set_id", "part", "keys").mapInArrow(_dealt, "bucket int, keys binary, sets binary, parts binary").groupBy("bucket").applyInArrow(_listed, "key long, set_id long, part int, length long")
-    members = _able_members(cut_lineage(lists.withColumn("component", F.col("set_id")), "listed-subsets"), splits)
+    members = _able_members(lists.withColumn("component", F.col("set_id")), splits)
 
     same_document = whole.where("set_id IS NOT NULL").groupBy("doc_id").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
     own = whole.join(cut_lineage(same_document, "repeated-documents"), "doc_id").where("set_id > low").select(F.col("set_id").alias("src"), F.col("low").alias("dst"))
     links = cut_lineage(own, "links")
     for _ in range(STAR_ROUNDS):
-        links = links.unionByName(_confirm(_stars(members), packed, "star-links"))
-        members = _regrouped(members, links, splits)
+        groups = connected_components(links.unionByName(_confirm(_stars(members), packed, "star-links")))
+        members = _regrouped(members, groups, splits)
+        links = groups.select(F.col("node").alias("src"), F.col("component").alias("dst"))  # the same groups, in fewer steps
     listed, crowded = _listed_pairs(members)
     links = links.unionByName(_confirm(listed, packed, "listed-links"))
     if not crowded.isEmpty():

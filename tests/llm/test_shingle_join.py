@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from seatrack.llm import shingle_join
 from tests.llm.test_corpus import SCHEMA, closure, corpus, shingles, words
@@ -91,6 +92,15 @@ def test_packed_subsets_leave_the_sets_with_partners():
     assert not any(half(t) in able for t in alone)
 
 
+def test_few_unwanted_texts_are_joined(spark):
+    docs = spark.range(20000).selectExpr("id AS doc_id", "concat('text ', id) AS text").withColumn("text_hash", F.xxhash64("text"))
+    for step in (10, 400, 30000):
+        found = {r.doc_id for r in shingle_join._marked(docs, docs.where(F.col("doc_id") % step == 0)).select("doc_id").collect()}
+        wanted = set(range(0, 20000, step))
+        assert wanted <= found and len(found - wanted) <= 20000 / 10
+    assert shingle_join._marked(docs, docs.where("false")).count() == 0
+
+
 def test_sketches_never_differ_more_than_the_sets():
     rng = np.random.default_rng(4)
     for _ in range(200):
